@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from premia import session as ss
 from premia.operators import dedup, features, profile
 from premia.operators import split as splits
+from premia.plans import ingest, latest_table
+from premia.plans import run as runplan
+from premia.sources import catalog, responses, sinks
 from premia.sources.tables import read_table
 
 # Load time used by the ingest jobs when none is given, so that re-running a
@@ -193,3 +196,154 @@ def validation_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     df, _ = _split_frame(spark, tables_dir)
     train = df.filter(F.col("split") == "train")
     return splits.validation_split(train).select("market_hash_name", "paint_index", "id", "sold_at", "is_val")
+
+
+# ---------------------------------------------------------------- landed responses
+
+def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _prepare(spark)
+    return ingest.parsed_responses(read_table(spark, tables_dir, "sale_responses"),
+                                   read_table(spark, tables_dir, "schedule_runs"))
+
+
+def read_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per sale element of every landed array body."""
+    return responses.read_responses(_parsed(spark, tables_dir))
+
+
+def validate_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return responses.validate_sales(_parsed(spark, tables_dir))
+
+
+def reject_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return responses.reject_responses(_parsed(spark, tables_dir))
+
+
+def normalize_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return responses.normalize_defaults(_parsed(spark, tables_dir))
+
+
+def flatten_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flat sales rows of the loading responses, before any append."""
+    return responses.flatten_sales(_parsed(spark, tables_dir), ingest.time_literal(DEFAULT_INGEST_TIME))
+
+
+def first_sale_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return responses.first_sale_profile(_parsed(spark, tables_dir))
+
+
+def item_price_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return responses.item_price_summary(_parsed(spark, tables_dir))
+
+
+def item_ratio_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return responses.item_ratio_summary(_parsed(spark, tables_dir))
+
+
+def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return responses.schema_drift_report(_parsed(spark, tables_dir))
+
+
+def _ingest_tables(spark: SparkSession, tables_dir: str) -> ingest.IngestTables:
+    return ingest.IngestTables.under(output_dir(spark, tables_dir, "ingest"))
+
+
+def quarantine_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the dead-letter rows of a load and return them."""
+    t = DEFAULT_INGEST_TIME
+    tables, load_id = _ingest_tables(spark, tables_dir), ingest.load_id_for(t)
+    rows = responses.quarantine_records(_parsed(spark, tables_dir), ingest.time_literal(t))
+    sinks.write_load(rows, tables.quarantine, [], load_id)
+    return sinks.read_load(spark, tables.quarantine, load_id, ingest.schema_columns(ingest.QUARANTINE_SCHEMA),
+                           ingest.QUARANTINE_SCHEMA)
+
+
+def ingest_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the per-response load report of a load and return it."""
+    tables, load_id = _ingest_tables(spark, tables_dir), ingest.load_id_for(DEFAULT_INGEST_TIME)
+    sinks.write_load(responses.ingest_report(_parsed(spark, tables_dir)), tables.report, [], load_id)
+    return sinks.read_load(spark, tables.report, load_id, ingest.schema_columns(ingest.REPORT_SCHEMA),
+                           ingest.REPORT_SCHEMA)
+
+
+def daily_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every landed response into the sales table; return the rows loaded."""
+    _prepare(spark)
+    tables = _ingest_tables(spark, tables_dir)
+    load_id = ingest.run_ingest(read_table(spark, tables_dir, "sale_responses"),
+                                read_table(spark, tables_dir, "schedule_runs"), DEFAULT_INGEST_TIME, tables)
+    return ingest.loaded_rows(spark, tables, load_id)
+
+
+def archive_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive every landed body per item and day, and return the archive read back."""
+    _prepare(spark)
+    path = output_dir(spark, tables_dir, "response_archive")
+    sinks.write_archive(responses.distinct_responses(read_table(spark, tables_dir, "sale_responses")), path)
+    return spark.read.parquet(path).select("response_id", "snapshot_date", "slug", "file_name", "body")
+
+
+def append_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the whole sales log to the sales table; rows per sale month of this load."""
+    _prepare(spark)
+    path = f"{_ingest_tables(spark, tables_dir).sales}"
+    load_id = sinks.append_sales(read_table(spark, tables_dir, "sale_log"), path)
+    written = spark.read.parquet(path).filter(F.col("load_id") == load_id)
+    return written.groupBy("sold_month").agg(F.count(F.lit(1)).alias("n"))
+
+
+def load_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the listing snapshots with their defaults; return this load's rows."""
+    _prepare(spark)
+    path = output_dir(spark, tables_dir, "listings")
+    load_id = sinks.append_listings(read_table(spark, tables_dir, "listing_snapshots"), path)
+    return spark.read.parquet(path).filter(F.col("load_id") == load_id).drop("load_id")
+
+
+# ---------------------------------------------------------------- catalog and runs
+
+def read_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog entries of the rotation batch files."""
+    return catalog.read_catalog(read_table(spark, tables_dir, "catalog_files"))
+
+
+def rotation_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog entries due on every scheduled run."""
+    _prepare(spark)
+    files = read_table(spark, tables_dir, "catalog_files")
+    return catalog.rotation_batch(read_table(spark, tables_dir, "schedule_runs"), catalog.read_catalog(files),
+                                  catalog.batch_count(files))
+
+
+def busiest_run(spark: SparkSession, tables_dir: str) -> int:
+    """The run with the most landed responses (ties to the larger id)."""
+    row = (read_table(spark, tables_dir, "sale_responses").filter(F.col("run_id").isNotNull())
+           .groupBy("run_id").agg(F.count_distinct("response_id").alias("n"))
+           .orderBy(F.col("n").desc(), F.col("run_id").desc()).first())
+    if row is None:
+        raise ValueError("no response belongs to a run")
+    return int(row["run_id"])
+
+
+def scheduled_ingest_run(spark: SparkSession, tables_dir: str, run_id: int | None = None) -> DataFrame:
+    """One daily run: its due entries, the responses landed for them and the rows loaded."""
+    _prepare(spark)
+    run_id = busiest_run(spark, tables_dir) if run_id is None else run_id
+    files = read_table(spark, tables_dir, "catalog_files")
+    runs = read_table(spark, tables_dir, "schedule_runs")
+    tables = ingest.IngestTables.under(output_dir(spark, tables_dir, f"run-{run_id}"))
+    return runplan.run_report(run_id, runs, files, read_table(spark, tables_dir, "sale_responses"),
+                              DEFAULT_INGEST_TIME, tables)
+
+
+def upsert_latest_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge a day's landed responses into the maintained latest-version table."""
+    _prepare(spark)
+    table = output_dir(spark, tables_dir, "latest_sales")
+    if latest_table.read_latest(spark, table) is None:
+        latest_table.merge_latest(read_table(spark, tables_dir, "sale_log"), table)
+    tables = _ingest_tables(spark, tables_dir)
+    load_id = ingest.run_ingest(read_table(spark, tables_dir, "sale_responses"),
+                                read_table(spark, tables_dir, "schedule_runs"), DEFAULT_INGEST_TIME, tables)
+    latest_table.merge_latest(ingest.loaded_rows(spark, tables, load_id), table)
+    return latest_table.read_latest(spark, table)

@@ -86,14 +86,9 @@ def blue_gem_playside(latest: DataFrame) -> DataFrame:
     return latest.select(*SALE_KEY, fx.blue_gem_playside().alias("blue_gem_playside"))
 
 
-def feature_rows(latest: DataFrame, threshold: float = fx.APEX_THRESHOLD) -> DataFrame:
-    """Model-ready rows: clean prices, apex outliers removed, 17 features, two log targets.
-
-    Filters run on the newest versions only, and everything after the
-    deduplication is one projection-and-filter stage.
-    """
-    kept = apex_filter(with_ratios(clean_sales(latest)), threshold)
-    return kept.select(
+def feature_projection(with_ratio: DataFrame, extra=()) -> DataFrame:
+    """The 17 features, two log targets, key and sale time of rows carrying ``ratio_b``/``ratio_c``."""
+    return with_ratio.select(
         *SALE_KEY,
         "float_value",
         fx.float_position().alias("float_position_in_bucket"),
@@ -107,7 +102,16 @@ def feature_rows(latest: DataFrame, threshold: float = fx.APEX_THRESHOLD) -> Dat
         fx.blue_gem_playside().alias("blue_gem_playside"),
         F.coalesce(F.col("keychain_ref_price"), F.lit(0)).alias("keychain_ref_price"),
         "def_index", "paint_seed", "rarity", "wear_name", "is_stattrak", "is_souvenir",
-        F.ln(F.col("ratio_b")).alias("target_b"),
-        F.ln(F.col("ratio_c")).alias("target_c"),
-        "sold_at",
+        fx.log_target(F.col("ratio_b")).alias("target_b"),
+        fx.log_target(F.col("ratio_c")).alias("target_c"),
+        "sold_at", *extra,
     )
+
+
+def feature_rows(latest: DataFrame, threshold: float = fx.APEX_THRESHOLD) -> DataFrame:
+    """Model-ready rows: clean prices, apex outliers removed, 17 features, two log targets.
+
+    Filters run on the newest versions only, and everything after the
+    deduplication is one projection-and-filter stage.
+    """
+    return feature_projection(apex_filter(with_ratios(clean_sales(latest)), threshold))
