@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from premia import session as ss
 from premia.operators import dedup, features, profile
 from premia.operators import split as splits
-from premia.plans import ingest, latest_table
+from premia.operators import models
+from premia.plans import ingest, latest_table, training
 from premia.plans import run as runplan
 from premia.sources import catalog, responses, sinks
 from premia.sources.tables import read_table
@@ -347,3 +348,152 @@ def upsert_latest_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
                                 read_table(spark, tables_dir, "schedule_runs"), DEFAULT_INGEST_TIME, tables)
     latest_table.merge_latest(ingest.loaded_rows(spark, tables, load_id), table)
     return latest_table.read_latest(spark, table)
+
+
+# ---------------------------------------------------------------- training and models
+
+def training_data(spark: SparkSession, tables_dir: str) -> training.TrainingData:
+    """Feature rows with their role, staged once for all fits and scores."""
+    return training.prepare(feature_frame(spark, tables_dir))
+
+
+def training_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Model inputs per feature row with its role: fit, val or test."""
+    rows = training_data(spark, tables_dir).rows
+    nums = [models.numeric(c).alias(c) for c in models.NUMERIC_INPUTS]
+    cats = [F.col(c).cast("string").alias(c) for c in models.CATEGORICAL_INPUTS]
+    return rows.select("market_hash_name", "paint_index", "id", "role", *nums, *cats, "target_b", "target_c")
+
+
+def _metrics_frame(spark: SparkSession, rows, schema: str) -> DataFrame:
+    return spark.createDataFrame(rows, schema)
+
+
+def trivial_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error of the marketplace's own appraisal (zero log premium) on the newest fifth."""
+    m = training.trivial_baseline(training_data(spark, tables_dir))
+    return _metrics_frame(spark, [("target_c", m["n"], m["rmse_log"], m["mdape"])],
+                          "target string, n_test bigint, rmse_log double, mdape double")
+
+
+def approx_trivial_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = training.trivial_baseline(training_data(spark, tables_dir), approx=True)
+    return _metrics_frame(spark, [("target_c", m["n"], m["rmse_log"], m["mdape"])],
+                          "target string, n_test bigint, rmse_log double, mdape_approx double")
+
+
+def standardize_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training mean and population std of the eleven numeric inputs."""
+    stats = models.standardization(training_data(spark, tables_dir).train)
+    return _metrics_frame(spark, [(c, *stats[c]) for c in models.NUMERIC_INPUTS],
+                          "feature string, mean double, std double")
+
+
+def ridge_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Model A (ridge) coefficients on the standardized scale, with its test errors."""
+    model, _, m = training.ridge(training_data(spark, tables_dir))
+    rows = [("intercept", model["intercept"])] + list(model["coefficients"].items())
+    return _metrics_frame(spark, [(t, b, m["rmse_log"], m["mdape"]) for t, b in rows],
+                          "term string, coefficient double, rmse_log double, mdape double")
+
+
+def additive_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Model A (additive splines) coefficients per basis column, with its test errors."""
+    model, m = training.additive(training_data(spark, tables_dir))
+    rows = [(name, b, m["rmse_log"], m["mdape"]) for name, b in zip(model["names"], model["coefficients"])]
+    return _metrics_frame(spark, rows, "term string, coefficient double, rmse_log double, mdape double")
+
+
+TREE_ROUNDS = 60
+
+
+def _boosted(spark: SparkSession, tables_dir: str, target: str) -> DataFrame:
+    data = training_data(spark, tables_dir)
+    fit = training.fit_trees(data, target, rounds=TREE_ROUNDS)
+    return training.tree_predictions(fit, data.test)
+
+
+def boosted_trees_b(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Model B: boosted trees for the log premium over the base price, on the test rows."""
+    return _boosted(spark, tables_dir, "target_b")
+
+
+def boosted_trees_c(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Model C: boosted trees for the log premium over the predicted price, on the test rows."""
+    return _boosted(spark, tables_dir, "target_c")
+
+
+def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Model B's inputs ranked by the trees' own importance, summing to 100."""
+    fit = training.fit_trees(training_data(spark, tables_dir), "target_b", rounds=TREE_ROUNDS)
+    ranked = sorted(training.feature_importance(fit), key=lambda r: (-r[1], r[0]))
+    return _metrics_frame(spark, [(n, v, i + 1) for i, (n, v) in enumerate(ranked)],
+                          "feature string, importance double, rank int")
+
+
+def learning_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit and validation RMSE after each boosting round, for both tree models."""
+    data = training_data(spark, tables_dir)
+    rows = []
+    for target in ("target_b", "target_c"):
+        fit = training.fit_trees(data, target, rounds=TREE_ROUNDS)
+        for r, (tr, va) in enumerate(zip(fit.train_rmse, fit.val_rmse), start=1):
+            rows.append((target, r, tr, va, r == fit.best_round))
+    return _metrics_frame(spark, rows, "target string, round int, train_rmse double, val_rmse double, best boolean")
+
+
+TUNING_TRIALS = 40
+TUNING_ROUNDS = 10
+
+
+def tune_boosted_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forty seeded trials per target, scored on the validation rows only."""
+    data = training_data(spark, tables_dir)
+    rows = []
+    for target in ("target_b", "target_c"):
+        for r in training.tune(data, target, TUNING_TRIALS, TUNING_ROUNDS):
+            rows.append((r["target"], r["trial"], {k: float(v) for k, v in r["params"].items()},
+                         r["rounds"], r["val_rmse"], r["best"]))
+    return _metrics_frame(spark, rows, "target string, trial int, params map<string,double>, rounds int, "
+                                       "val_rmse double, best boolean")
+
+
+def _leaderboard(spark: SparkSession, data: training.TrainingData, params_b=None, params_c=None) -> DataFrame:
+    _, _, ridge_m = training.ridge(data)
+    _, additive_m = training.additive(data)
+    base = training.trivial_baseline(data)
+    scored = {}
+    for name, target, params in (("boosted_b", "target_b", params_b), ("boosted_c", "target_c", params_c)):
+        fit = training.fit_trees(data, target, rounds=TREE_ROUNDS, params=params)
+        preds = training.tree_predictions(fit, data.test)
+        scored[name] = models.error_metrics(preds)
+    a_choice = "ridge_a" if ridge_m["rmse_log"] <= additive_m["rmse_log"] else "additive_a"
+
+    def gain(m, target):
+        if target != "target_c" or not base["rmse_log"]:
+            return None
+        return (base["rmse_log"] - m["rmse_log"]) / base["rmse_log"]
+
+    entries = [("ridge_a", "target_b", ridge_m, a_choice == "ridge_a"),
+               ("additive_a", "target_b", additive_m, a_choice == "additive_a"),
+               ("boosted_b", "target_b", scored["boosted_b"], True),
+               ("boosted_c", "target_c", scored["boosted_c"], True),
+               ("baseline_c", "target_c", base, True)]
+    rows = [(n, t, m["rmse_log"], m["mdape"], gain(m, t), chosen) for n, t, m, chosen in entries]
+    return _metrics_frame(spark, rows, "model string, target string, rmse_log double, mdape double, "
+                                       "gain double, chosen boolean")
+
+
+def model_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every candidate model against the trivial baseline on the test rows."""
+    return _leaderboard(spark, training_data(spark, tables_dir))
+
+
+def train_and_compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole training job: split, tune both tree models, fit all candidates, compare on test."""
+    data = training_data(spark, tables_dir)
+    best = {}
+    for target in ("target_b", "target_c"):
+        trials = training.tune(data, target, TUNING_TRIALS, TUNING_ROUNDS)
+        best[target] = next(r["params"] for r in trials if r["best"])
+    return _leaderboard(spark, data, best["target_b"], best["target_c"])
