@@ -17,10 +17,11 @@ from premia import session as ss
 from premia.operators import dedup, features, profile
 from premia.operators import split as splits
 from premia.operators import models
-from premia.plans import ingest, latest_table, training
+from premia.plans import ingest, latest_table, profiling, training
 from premia.plans import run as runplan
 from premia.sources import catalog, responses, sinks
 from premia.sources.tables import read_table
+from premia.streaming import jobs as stream_jobs
 
 # Load time used by the ingest jobs when none is given, so that re-running a
 # job on the same input reproduces the same rows.  It is later than every
@@ -497,3 +498,72 @@ def train_and_compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
         trials = training.tune(data, target, TUNING_TRIALS, TUNING_ROUNDS)
         best[target] = next(r["params"] for r in trials if r["best"])
     return _leaderboard(spark, data, best["target_b"], best["target_c"])
+
+
+# ---------------------------------------------------------------- streaming
+
+def landing_source(tables_dir: str, name: str) -> str:
+    """Files of table ``name`` as a stream source (a glob over the landing folder)."""
+    return f"{tables_dir.rstrip('/')}/{name}*.parquet"
+
+
+def _stream_ingest(spark: SparkSession, tables_dir: str) -> ingest.IngestTables:
+    _prepare(spark)
+    tables = ingest.IngestTables.under(output_dir(spark, tables_dir, "stream-ingest"))
+    stream_jobs.run(stream_jobs.incremental_ingest(
+        spark, landing_source(tables_dir, "sale_responses"), read_table(spark, tables_dir, "schedule_runs"), tables))
+    return tables
+
+
+def incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest responses as a stream with a checkpoint; return every row appended so far."""
+    tables = _stream_ingest(spark, tables_dir)
+    cols = ingest.schema_columns(ingest.SALES_SCHEMA)
+    df = sinks.read_table_or_empty(spark, tables.sales)
+    return spark.createDataFrame([], ingest.SALES_SCHEMA) if df is None else df.select(*cols)
+
+
+def streaming_ingest_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The per-response load report kept current by the streaming ingest."""
+    tables = _stream_ingest(spark, tables_dir)
+    df = sinks.read_table_or_empty(spark, tables.report)
+    cols = ingest.schema_columns(ingest.REPORT_SCHEMA)
+    return spark.createDataFrame([], ingest.REPORT_SCHEMA) if df is None else df.select(*cols)
+
+
+def streaming_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running drift counts of the responses landed so far."""
+    _prepare(spark)
+    path = output_dir(spark, tables_dir, "stream-drift")
+    stream_jobs.run(stream_jobs.streaming_drift(spark, landing_source(tables_dir, "sale_responses"), path))
+    return spark.read.parquet(path).select("level", "field", "n")
+
+
+def streaming_latest_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest-version table maintained while sales-log rows stream in."""
+    _prepare(spark)
+    path = output_dir(spark, tables_dir, "stream-latest")
+    stream_jobs.run(stream_jobs.streaming_latest(spark, landing_source(tables_dir, "sale_log"), path))
+    return latest_table.read_latest(spark, path).select(*ingest.schema_columns(ingest.SALES_SCHEMA))
+
+
+def streaming_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feature table maintained while sales-log rows stream in."""
+    _prepare(spark)
+    latest_path = output_dir(spark, tables_dir, "stream-features-latest")
+    features_path = output_dir(spark, tables_dir, "stream-features")
+    stream_jobs.run(stream_jobs.streaming_latest(spark, landing_source(tables_dir, "sale_log"), latest_path,
+                                                 features_path))
+    return latest_table.read_features(spark, features_path)
+
+
+# ---------------------------------------------------------------- whole profiling jobs
+
+def target_profile_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every target-profiling table; return the index of tables written."""
+    return profiling.target_profile(latest_sales(spark, tables_dir), output_dir(spark, tables_dir, "target_profile"))
+
+
+def feature_profile_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every feature-profiling table; return the index of tables written."""
+    return profiling.feature_profile(latest_sales(spark, tables_dir), output_dir(spark, tables_dir, "feature_profile"))
