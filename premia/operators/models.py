@@ -83,7 +83,7 @@ def standardized(col: str, stats: dict) -> Column:
 
 # ---------------------------------------------------------------- Gram matrices
 
-def gram(df: DataFrame, inputs: list[str], label: str, design=None) -> tuple[np.ndarray, np.ndarray, float, int]:
+def gram(df: DataFrame, inputs: list, label, design=None) -> tuple[np.ndarray, np.ndarray, float, int]:
     """``(X'X, X'y, y'y, n)`` for the design built from ``inputs`` and a label.
 
     ``design`` maps a ``(rows, len(inputs))`` NumPy array to the design
@@ -115,7 +115,8 @@ def gram(df: DataFrame, inputs: list[str], label: str, design=None) -> tuple[np.
             yield _pd.DataFrame({"cell": _np.arange(len(cells), dtype="int32"), "v": cells})
 
     cols = [(c if isinstance(c, Column) else numeric(c)).alias(f"x{i}") for i, c in enumerate(inputs)]
-    sums = (df.select(*cols, F.col(label).cast("double").alias("y"))
+    y = label if isinstance(label, Column) else F.col(label)
+    sums = (df.select(*cols, y.cast("double").alias("y"))
               .mapInPandas(partial, "cell int, v double")
               .groupBy("cell").agg(F.sum("v").alias("v")).collect())
     if not sums:

@@ -225,43 +225,62 @@ def top_categories(features: DataFrame, column: str = "def_index", k: int = 20)
 
 # ---------------------------------------------------------------- correlation
 
-def _pair_stats(df: DataFrame, xs, ys) -> DataFrame:
-    """Population covariance and Pearson r for every (x, y) pair, in long form.
+def covariance_matrix(df: DataFrame, columns) -> tuple[list[str], list, list]:
+    """``(columns, covariance, std)``: population covariance matrix and deviations.
 
-    One aggregation pass computes every covariance and deviation; r is NULL
-    when either column is constant.
+    Two passes: means and deviations first (Spark aggregates; a constant
+    column has deviation exactly 0), then the Gram matrix of the centred
+    values, accumulated per partition with NumPy and summed on Spark.  Only
+    the ``p x p`` matrix reaches the driver.
     """
-    cols = list(dict.fromkeys([*xs, *ys]))
-    pairs = [(x, y) for x in xs for y in ys]
-    unique = list(dict.fromkeys(tuple(sorted((x, y))) for x, y in pairs))
-    aggs = [F.stddev_pop(F.col(c).cast("double")).alias(f"sd__{c}") for c in cols]
-    aggs += [F.covar_pop(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"cov__{a}__{b}")
-             for a, b in unique]
-    one = df.agg(*aggs)
-    structs = []
-    for x, y in pairs:
-        a, b = sorted((x, y))
-        cov = F.col(f"cov__{a}__{b}")
-        sx, sy = F.col(f"sd__{x}"), F.col(f"sd__{y}")
-        r = F.when((sx > 0) & (sy > 0),
-                   F.lit(1.0) if x == y else F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cov / (sx * sy))))
-        structs.append(F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"),
-                                cov.alias("covariance"), r.cast("double").alias("r")))
-    return one.select(F.inline(F.array(*structs)))
+    from premia.operators.models import gram
+
+    cols = list(columns)
+    first = df.agg(*[F.avg(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(cols)],
+                   *[F.stddev_pop(F.col(c).cast("double")).alias(f"s{i}") for i, c in enumerate(cols)],
+                   F.count(F.lit(1)).alias("n")).first()
+    means = [first[f"m{i}"] for i in range(len(cols))]
+    stds = [first[f"s{i}"] for i in range(len(cols))]
+    if not first["n"] or any(m is None for m in means):
+        return cols, [[None] * len(cols) for _ in cols], stds
+    centred = [F.col(c).cast("double") - F.lit(m) for c, m in zip(cols, means)]
+    xtx, _, _, n = gram(df, centred, F.lit(0.0))
+    cov = [[float(xtx[i, j]) / n for j in range(len(cols))] for i in range(len(cols))]
+    for i in range(len(cols)):
+        for j in range(len(cols)):
+            if not stds[i] or not stds[j]:
+                cov[i][j] = 0.0
+    return cols, cov, stds
+
+
+def _pearson(cov, i, j) -> float | None:
+    if cov[i][i] <= 0 or cov[j][j] <= 0 or cov[i][j] is None:
+        return None
+    if i == j:
+        return 1.0
+    return max(-1.0, min(1.0, cov[i][j] / math.sqrt(cov[i][i] * cov[j][j])))
 
 
 def correlation_matrix(features: DataFrame, columns=NUMERIC_FEATURES) -> DataFrame:
-    """Covariance and r for every ordered pair of the numeric features."""
-    return _pair_stats(features, columns, columns)
+    """Population covariance and Pearson r for every ordered pair of the numeric features.
+
+    r is NULL when either column is constant (the diagonal included).
+    """
+    cols, cov, _ = covariance_matrix(features.select(*columns), columns)
+    rows = [(x, y, cov[i][j], _pearson(cov, i, j)) for i, x in enumerate(cols) for j, y in enumerate(cols)]
+    return features.sparkSession.createDataFrame(rows, "x string, y string, covariance double, r double")
 
 
 def target_correlation(features: DataFrame, columns=NUMERIC_FEATURES, targets=TARGETS) -> DataFrame:
     """r of each feature with each target, ranked by |r| within the target (NULL last)."""
-    long = _pair_stats(features, targets, columns).select(
-        F.col("x").alias("target"), F.col("y").alias("feature"), "r")
-    # At most (targets x features) rows.
-    w = Window.partitionBy("target").orderBy(F.abs(F.col("r")).desc_nulls_last(), F.col("feature"))
-    return long.withColumn("rank", F.row_number().over(w).cast("int"))
+    cols, cov, _ = covariance_matrix(features.select(*columns, *targets), [*columns, *targets])
+    rows = []
+    for t in targets:
+        ti = cols.index(t)
+        scored = [(f, _pearson(cov, ti, cols.index(f))) for f in columns]
+        ranked = sorted(scored, key=lambda fr: (fr[1] is None, -abs(fr[1] or 0.0), fr[0]))
+        rows += [(t, f, r, k + 1) for k, (f, r) in enumerate(ranked)]
+    return features.sparkSession.createDataFrame(rows, "target string, feature string, r double, rank int")
 
 
 # ---------------------------------------------------------------- hexbin
@@ -272,8 +291,11 @@ def hexbin_density(features: DataFrame, columns=NUMERIC_FEATURES, targets=TARGET
 
     Two offset rectangular lattices ('a' at integer centres, 'b' at half
     offsets) together form the hexagon centres; each point joins the nearer
-    centre under the hexagonal metric.
+    centre under the hexagonal metric.  The rows are unpivoted to (feature,
+    x, target, y) so one cell expression serves every pair; the grid of each
+    pair comes from a broadcast table with one row per pair.
     """
+    spark = features.sparkSession
     ny = int(gridsize / math.sqrt(3))
     ext_aggs = []
     for c in [*columns, *targets]:
@@ -284,32 +306,34 @@ def hexbin_density(features: DataFrame, columns=NUMERIC_FEATURES, targets=TARGET
         lo, hi = ext[f"mn__{c}"], ext[f"mx__{c}"]
         if lo is None:
             return None
-        span = hi - lo
-        pad = 0.1 if span == 0 else span * 1e-9
+        pad = 0.1 if hi == lo else (hi - lo) * 1e-9
         return lo - pad, hi + pad
 
-    cells = []
+    grid = []
     for x in columns:
-        ex = extent(x)
         for y in targets:
-            ey = extent(y)
-            if ex is None or ey is None:
-                continue
-            sx, sy = (ex[1] - ex[0]) / gridsize, (ey[1] - ey[0]) / ny
-            u = (F.col(x).cast("double") - F.lit(ex[0])) / F.lit(sx)
-            v = (F.col(y).cast("double") - F.lit(ey[0])) / F.lit(sy)
-            ia, ja = F.bround(u, 0), F.bround(v, 0)
-            ib, jb = F.floor(u), F.floor(v)
-            da = (u - ia) * (u - ia) + 3 * (v - ja) * (v - ja)
-            db = (u - ib - 0.5) * (u - ib - 0.5) + 3 * (v - jb - 0.5) * (v - jb - 0.5)
-            is_a = da < db
-            cells.append(F.when(F.col(x).isNotNull() & F.col(y).isNotNull(), F.struct(
-                F.lit(x).alias("feature"), F.lit(y).alias("target"),
-                F.when(is_a, "a").otherwise("b").alias("lattice"),
-                F.when(is_a, ia).otherwise(ib).cast("int").alias("i"),
-                F.when(is_a, ja).otherwise(jb).cast("int").alias("j"))))
-    exploded = features.select(F.explode(F.filter(F.array(*cells), lambda s: s.isNotNull())).alias("c")).select("c.*")
-    return exploded.groupBy("feature", "target", "lattice", "i", "j").agg(F.count(F.lit(1)).alias("n"))
+            ex, ey = extent(x), extent(y)
+            if ex is not None and ey is not None:
+                grid.append((x, y, ex[0], (ex[1] - ex[0]) / gridsize, ey[0], (ey[1] - ey[0]) / ny))
+    grids = spark.createDataFrame(grid, "feature string, target string, x0 double, sx double, y0 double, sy double")
+    xs = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("x")) for c in columns])
+    ys = F.array(*[F.struct(F.lit(t).alias("target"), F.col(t).cast("double").alias("y")) for t in targets])
+    long = (features.select(F.inline(xs), *targets).select("feature", "x", F.inline(ys))
+                    .filter(F.col("x").isNotNull() & F.col("y").isNotNull()))
+    u = (F.col("x") - F.col("x0")) / F.col("sx")
+    v = (F.col("y") - F.col("y0")) / F.col("sy")
+    cells = (long.join(F.broadcast(grids), ["feature", "target"])
+                 .select("feature", "target", u.alias("u"), v.alias("v"))
+                 .select("feature", "target", "u", "v",
+                         F.bround("u", 0).alias("ia"), F.bround("v", 0).alias("ja"),
+                         F.floor("u").alias("ib"), F.floor("v").alias("jb")))
+    da = (F.col("u") - F.col("ia")) ** 2 + 3 * (F.col("v") - F.col("ja")) ** 2
+    db = (F.col("u") - F.col("ib") - 0.5) ** 2 + 3 * (F.col("v") - F.col("jb") - 0.5) ** 2
+    is_a = da < db
+    return (cells.select("feature", "target", F.when(is_a, "a").otherwise("b").alias("lattice"),
+                         F.when(is_a, F.col("ia")).otherwise(F.col("ib")).cast("int").alias("i"),
+                         F.when(is_a, F.col("ja")).otherwise(F.col("jb")).cast("int").alias("j"))
+                 .groupBy("feature", "target", "lattice", "i", "j").agg(F.count(F.lit(1)).alias("n")))
 
 
 # ---------------------------------------------------------------- box stats

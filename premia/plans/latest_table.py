@@ -44,6 +44,10 @@ def merge_latest(new_rows: DataFrame, table_path: str, buckets: int | None = Non
     spark = new_rows.sparkSession
     current = read_table_or_empty(spark, table_path)
     buckets = buckets or buckets_for(spark)
+    if current is None:
+        # First load: nothing is read from the table, so write straight to it.
+        _overwrite_buckets(latest_sales(new_rows.withColumn("key_bucket", key_bucket(buckets))), table_path)
+        return spark.read.parquet(table_path)
     new = ss.stage(new_rows.withColumn("key_bucket", key_bucket(buckets)), "latest-new")
     touched = [r[0] for r in new.select("key_bucket").distinct().collect()]
     if not touched:

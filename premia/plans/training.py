@@ -98,13 +98,13 @@ def _tree_frame(df: DataFrame, target: str) -> DataFrame:
 
 
 def fit_trees(data: TrainingData, target: str, rounds: int = 60, params: dict | None = None,
-              patience: int = 50, seed: int = 7) -> TreeFit:
+              patience: int = 50, seed: int = 7, refit: bool = False) -> TreeFit:
     """Boosted trees (squared loss) on the fit rows, steered by the validation rows.
 
     Spark has no patience setting for early stopping, so the per-round
     validation error is read with ``evaluateEachIteration`` and the best
-    round is chosen by the patience rule; the scored model is refitted to
-    that round when it is earlier than the last one.
+    round is chosen by the patience rule.  With ``refit`` the scored model is
+    refitted to that round; otherwise the full ensemble is scored.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.regression import GBTRegressor
@@ -130,7 +130,7 @@ def fit_trees(data: TrainingData, target: str, rounds: int = 60, params: dict |
     val_rmse = ([math.sqrt(v) for v in trees.evaluateEachIteration(val_vec, "squared")]
                 if val_vec.limit(1).count() else list(train_rmse))
     best = M.rounds_by_patience(val_rmse, patience) or rounds
-    if best < rounds:
+    if refit and best < rounds:
         model = estimator(best).fit(fit_df)
     return TreeFit(target, model, rounds, best, train_rmse, val_rmse, p)
 
