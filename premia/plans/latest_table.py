@@ -1,11 +1,15 @@
 """A maintained table of the newest version of every sale.
 
-The table is partitioned by a hash bucket of the sale key.  Merging new rows
-reads only the buckets they touch (partition pruning), applies the
-merge-on-read rule to those rows plus the new ones, stages the result in the
+The table is partitioned by a hash bucket of the catalog entry
+``(market_hash_name, paint_index)``.  Responses, and so new log rows, come
+per catalog entry and a day fetches one rotation batch, so a merge touches
+few buckets: it reads only those (partition pruning), applies the
+merge-on-read rule to their rows plus the new ones, stages the result in the
 checkpoint folder, and overwrites just those bucket partitions.  Because the
 rule is idempotent and ignores arrival order, replaying a merge leaves the
-table unchanged and a late old version never replaces a newer one.
+table unchanged and a late old version never replaces a newer one.  A hot
+item makes its bucket large, so writes spread every bucket over several
+tasks by a hash of the sale id.
 """
 
 from __future__ import annotations
@@ -20,6 +24,8 @@ from premia.sources.sinks import read_table_or_empty
 
 DEFAULT_BUCKETS = 64
 BUCKETS_CONF = "spark.premia.latest.buckets"
+# Writer tasks per bucket, so a bucket holding a hot item is not written by one task.
+WRITE_SPREAD = 8
 
 
 def buckets_for(spark) -> int:
@@ -27,12 +33,15 @@ def buckets_for(spark) -> int:
 
 
 def key_bucket(n: int) -> F.Column:
-    return F.pmod(F.xxhash64(*SALE_KEY), F.lit(n)).cast("int")
+    """Bucket of a sale's catalog entry; every version of a sale lands in the same bucket."""
+    return F.pmod(F.xxhash64(*SALE_KEY[:2]), F.lit(n)).cast("int")
 
 
 def _overwrite_buckets(df: DataFrame, path: str) -> None:
     df.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    df.repartition("key_bucket").write.mode("overwrite").partitionBy("key_bucket").parquet(path)
+    spread = F.pmod(F.xxhash64("id"), F.lit(WRITE_SPREAD))
+    (df.repartition("key_bucket", spread).sortWithinPartitions("key_bucket")
+       .write.mode("overwrite").partitionBy("key_bucket").parquet(path))
 
 
 def merge_latest(new_rows: DataFrame, table_path: str, buckets: int | None = None) -> DataFrame | None:
