@@ -79,11 +79,12 @@ def as_map(v: Column) -> Column:
 
 
 def is_object(v: Column) -> Column:
-    return as_map(v).isNotNull()
+    """A JSON object (``{}`` included); the cast to an empty struct reads no fields."""
+    return F.try_variant_get(v, "$", "struct<>").isNotNull()
 
 
 def is_empty_object(v: Column) -> Column:
-    return _yes(F.size(as_map(v)) == 0)
+    return _yes(kind(v) == "OBJECT<>")
 
 
 def as_array(v: Column) -> Column:

@@ -405,7 +405,7 @@ def additive_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _metrics_frame(spark, rows, "term string, coefficient double, rmse_log double, mdape double")
 
 
-TREE_ROUNDS = 40
+TREE_ROUNDS = 30
 
 
 def _boosted(spark: SparkSession, tables_dir: str, target: str) -> DataFrame:

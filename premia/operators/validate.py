@@ -50,9 +50,9 @@ def _attachment_ok(a: Column, keychain: bool) -> Column:
     return ok
 
 
-def _attachment_errors(item: Column, field: str, keychain: bool) -> Column:
+def _attachment_errors(sale: Column, field: str, keychain: bool) -> Column:
     """Errors of an optional attachment list: absent is fine, null or a non-list fails."""
-    raw = V.at(item, f"$.{field}")
+    raw = V.at(sale, f"$.item.{field}")
     arr = V.as_array(raw)
     per_element = F.transform(
         F.coalesce(arr, F.array().cast("array<variant>")),
@@ -67,49 +67,55 @@ def sale_errors(sale: Column) -> Column:
 
     Unknown keys never matter.  Integers accept whole decimals and integer
     strings, numbers accept numeric strings, and ``sold_at`` must parse as
-    an ISO-8601 time.
+    an ISO-8601 time.  Fields are read by full path from the sale, so no
+    sub-object is copied out.
     """
-    item = V.at(sale, "$.item")
-    ref = V.at(sale, "$.reference")
-    fade = V.at(item, "$.fade")
-    blue_gem = V.at(item, "$.blue_gem")
-    sold_at = V.at(sale, "$.sold_at")
-    item_obj = V.is_object(item)
+    def at(path):
+        return V.at(sale, path)
+
+    item_obj = V.is_object(at("$.item"))
+    ref = at("$.reference")
+    fade = at("$.item.fade")
+    blue_gem = at("$.item.blue_gem")
+    sold_at = at("$.sold_at")
 
     checks = [
         _check(V.is_object(sale), "$"),
-        _check(V.is_string(V.at(sale, "$.id")), "id"),
+        _check(V.is_string(at("$.id")), "id"),
         _check(V.is_string(sold_at) & F.try_to_timestamp(V.get(sold_at, "$", "string")).isNotNull(), "sold_at"),
-        _check(V.is_integer(V.at(sale, "$.price")), "price"),
+        _check(V.is_integer(at("$.price")), "price"),
         _check(item_obj, "item"),
     ]
+    item_checks = []
     for f in ITEM_STRINGS:
-        checks.append(_check(~item_obj | V.is_string(V.at(item, f"$.{f}")), f"item.{f}"))
+        item_checks.append((V.is_string(at(f"$.item.{f}")), f"item.{f}"))
     for f in ITEM_INTEGERS:
-        checks.append(_check(~item_obj | V.is_integer(V.at(item, f"$.{f}")), f"item.{f}"))
+        item_checks.append((V.is_integer(at(f"$.item.{f}")), f"item.{f}"))
     for f in ITEM_NUMBERS:
-        checks.append(_check(~item_obj | V.is_number(V.at(item, f"$.{f}")), f"item.{f}"))
+        item_checks.append((V.is_number(at(f"$.item.{f}")), f"item.{f}"))
     for f in ITEM_BOOLEANS:
-        checks.append(_check(~item_obj | V.is_bool(V.at(item, f"$.{f}")), f"item.{f}"))
-    fade_ok = V.absent_or_null(fade) | (V.is_object(fade) & V.is_number(V.at(fade, "$.percentage"))
-                                         & V.is_integer(V.at(fade, "$.rank")) & V.is_string(V.at(fade, "$.type")))
-    checks.append(_check(~item_obj | fade_ok, "item.fade"))
-    checks.append(_check(~item_obj | V.absent_or_null(blue_gem) | V.is_object(blue_gem), "item.blue_gem"))
-    factor = V.at(ref, "$.float_factor")
-    kc_price = V.at(ref, "$.keychain_price")
-    ref_ok = (V.absent_or_null(ref) | V.is_empty_object(ref)
+        item_checks.append((V.is_bool(at(f"$.item.{f}")), f"item.{f}"))
+    fade_ok = V.absent_or_null(fade) | (V.is_object(fade) & V.is_number(at("$.item.fade.percentage"))
+                                         & V.is_integer(at("$.item.fade.rank")) & V.is_string(at("$.item.fade.type")))
+    item_checks.append((fade_ok, "item.fade"))
+    item_checks.append((V.absent_or_null(blue_gem) | V.is_object(blue_gem), "item.blue_gem"))
+    factor = at("$.reference.float_factor")
+    kc_price = at("$.reference.keychain_price")
+    ref_ok = (V.absent_or_null(ref)
               | (V.is_object(ref)
-                 & V.is_integer(V.at(ref, "$.base_price")) & V.is_integer(V.at(ref, "$.predicted_price"))
-                 & V.is_integer(V.at(ref, "$.quantity"))
-                 & (V.absent(factor) | V.is_number(factor))
-                 & (V.absent(kc_price) | V.is_integer(kc_price))))
+                 & (V.is_empty_object(ref)
+                    | (V.is_integer(at("$.reference.base_price")) & V.is_integer(at("$.reference.predicted_price"))
+                       & V.is_integer(at("$.reference.quantity"))
+                       & (V.absent(factor) | V.is_number(factor))
+                       & (V.absent(kc_price) | V.is_integer(kc_price))))))
     checks.append(_check(ref_ok, "reference"))
 
     scalar_errors = F.filter(F.array(*checks), lambda e: e.isNotNull())
-    attachments = [F.filter(_attachment_errors(item, "stickers", False), lambda e: e.isNotNull()),
-                   F.filter(_attachment_errors(item, "keychains", True), lambda e: e.isNotNull())]
-    nested = [F.when(item_obj, a).otherwise(F.array().cast("array<string>")) for a in attachments]
-    return F.concat(scalar_errors, *nested)
+    item_errors = F.filter(F.array(*[_check(ok, path) for ok, path in item_checks]), lambda e: e.isNotNull())
+    attachments = F.concat(F.filter(_attachment_errors(sale, "stickers", False), lambda e: e.isNotNull()),
+                           F.filter(_attachment_errors(sale, "keychains", True), lambda e: e.isNotNull()))
+    nested = F.when(item_obj, F.concat(item_errors, attachments)).otherwise(F.array().cast("array<string>"))
+    return F.concat(scalar_errors, nested)
 
 
 def has_reference(sale: Column) -> Column:
@@ -120,15 +126,13 @@ def has_reference(sale: Column) -> Column:
 
 def normalized_defaults(sale: Column) -> list[Column]:
     """The contract's defaults for one valid sale, as named columns."""
-    item = V.at(sale, "$.item")
-    ref = V.at(sale, "$.reference")
     with_ref = has_reference(sale)
     return [
         with_ref.alias("has_reference"),
-        F.coalesce(F.size(V.as_array(V.at(item, "$.stickers"))), F.lit(0)).cast("int").alias("n_stickers_raw"),
-        F.coalesce(F.size(V.as_array(V.at(item, "$.keychains"))), F.lit(0)).cast("int").alias("n_keychains"),
-        F.when(with_ref, F.coalesce(V.get(ref, "$.float_factor", "double"), F.lit(0.0))).alias("float_factor"),
-        F.when(with_ref, F.coalesce(V.get(ref, "$.keychain_price", "int"), F.lit(0))).alias("keychain_price"),
+        F.coalesce(F.size(V.as_array(V.at(sale, "$.item.stickers"))), F.lit(0)).cast("int").alias("n_stickers_raw"),
+        F.coalesce(F.size(V.as_array(V.at(sale, "$.item.keychains"))), F.lit(0)).cast("int").alias("n_keychains"),
+        F.when(with_ref, F.coalesce(V.get(sale, "$.reference.float_factor", "double"), F.lit(0.0))).alias("float_factor"),
+        F.when(with_ref, F.coalesce(V.get(sale, "$.reference.keychain_price", "int"), F.lit(0))).alias("keychain_price"),
     ]
 
 
@@ -140,43 +144,41 @@ def flat_sale_columns(sale: Column) -> list[Column]:
     without a reference; ``blue_gem`` becomes JSON text, NULL when absent,
     null or empty.
     """
-    item = V.at(sale, "$.item")
-    ref = V.at(sale, "$.reference")
-    fade = V.at(item, "$.fade")
-    stickers = F.coalesce(V.as_array(V.at(item, "$.stickers")), F.array().cast("array<variant>"))
+    fade = V.at(sale, "$.item.fade")
+    stickers = F.coalesce(V.as_array(V.at(sale, "$.item.stickers")), F.array().cast("array<variant>"))
     sticker_rows = F.transform(stickers, lambda s: F.struct(
         V.get(s, "$.stickerId", "bigint").alias("sticker_id"),
         V.get(s, "$.slot", "smallint").alias("slot"),
         V.get(s, "$.name", "string").alias("name"),
         F.coalesce(V.get(s, "$.reference.price", "int"), F.lit(0)).alias("ref_price"),
         F.coalesce(V.get(s, "$.reference.quantity", "bigint"), F.lit(0).cast("bigint")).alias("ref_qty")))
-    keychain = F.get(V.as_array(V.at(item, "$.keychains")), 0)
+    keychain = F.get(V.as_array(V.at(sale, "$.item.keychains")), 0)
     fade_on = V.is_object(fade)
     return [
         V.get(sale, "$.id", "string").alias("id"),
         F.try_to_timestamp(V.get(sale, "$.sold_at", "string")).alias("sold_at"),
         V.get(sale, "$.price", "int").alias("price"),
-        V.get(item, "$.market_hash_name", "string").alias("market_hash_name"),
-        V.get(item, "$.def_index", "int").alias("def_index"),
-        V.get(item, "$.paint_index", "int").alias("paint_index"),
-        V.get(item, "$.paint_seed", "bigint").alias("paint_seed"),
-        V.get(item, "$.float_value", "double").cast("float").alias("float_value"),
-        V.get(item, "$.is_stattrak", "boolean").alias("is_stattrak"),
-        V.get(item, "$.is_souvenir", "boolean").alias("is_souvenir"),
-        V.get(item, "$.rarity", "smallint").alias("rarity"),
-        V.get(item, "$.wear_name", "string").alias("wear_name"),
+        V.get(sale, "$.item.market_hash_name", "string").alias("market_hash_name"),
+        V.get(sale, "$.item.def_index", "int").alias("def_index"),
+        V.get(sale, "$.item.paint_index", "int").alias("paint_index"),
+        V.get(sale, "$.item.paint_seed", "bigint").alias("paint_seed"),
+        V.get(sale, "$.item.float_value", "double").cast("float").alias("float_value"),
+        V.get(sale, "$.item.is_stattrak", "boolean").alias("is_stattrak"),
+        V.get(sale, "$.item.is_souvenir", "boolean").alias("is_souvenir"),
+        V.get(sale, "$.item.rarity", "smallint").alias("rarity"),
+        V.get(sale, "$.item.wear_name", "string").alias("wear_name"),
         sticker_rows.cast(STICKER_TYPE).alias("stickers"),
         V.get(keychain, "$.stickerId", "bigint").alias("keychain_id"),
         V.get(keychain, "$.pattern", "bigint").alias("keychain_pattern"),
         V.get(keychain, "$.name", "string").alias("keychain_name"),
         V.get(keychain, "$.reference.price", "int").alias("keychain_ref_price"),
-        F.when(fade_on, V.get(fade, "$.percentage", "double").cast("float")).alias("fade_pct"),
-        F.when(fade_on, V.get(fade, "$.rank", "bigint")).alias("fade_rank"),
-        F.when(fade_on, V.get(fade, "$.type", "string")).alias("fade_type"),
-        V.object_json(V.at(item, "$.blue_gem")).alias("blue_gem"),
-        V.get(ref, "$.base_price", "int").alias("ref_base_price"),
-        F.coalesce(V.get(ref, "$.float_factor", "double"), F.lit(0.0)).cast("float").alias("ref_float_factor"),
-        V.get(ref, "$.predicted_price", "int").alias("ref_predicted_price"),
-        V.get(ref, "$.quantity", "bigint").alias("ref_quantity"),
-        F.coalesce(V.get(ref, "$.keychain_price", "int"), F.lit(0)).alias("ref_keychain_price"),
+        F.when(fade_on, V.get(sale, "$.item.fade.percentage", "double").cast("float")).alias("fade_pct"),
+        F.when(fade_on, V.get(sale, "$.item.fade.rank", "bigint")).alias("fade_rank"),
+        F.when(fade_on, V.get(sale, "$.item.fade.type", "string")).alias("fade_type"),
+        V.object_json(V.at(sale, "$.item.blue_gem")).alias("blue_gem"),
+        V.get(sale, "$.reference.base_price", "int").alias("ref_base_price"),
+        F.coalesce(V.get(sale, "$.reference.float_factor", "double"), F.lit(0.0)).cast("float").alias("ref_float_factor"),
+        V.get(sale, "$.reference.predicted_price", "int").alias("ref_predicted_price"),
+        V.get(sale, "$.reference.quantity", "bigint").alias("ref_quantity"),
+        F.coalesce(V.get(sale, "$.reference.keychain_price", "int"), F.lit(0)).alias("ref_keychain_price"),
     ]

@@ -79,7 +79,7 @@ def additive(data: TrainingData, target: str = "target_b") -> tuple[dict, dict]:
 
 # ---------------------------------------------------------------- boosted trees
 
-DEFAULT_TREE_PARAMS = {"stepSize": 0.1, "maxDepth": 5.0, "minInstancesPerNode": 1.0, "subsamplingRate": 1.0}
+DEFAULT_TREE_PARAMS = {"stepSize": 0.15, "maxDepth": 5.0, "minInstancesPerNode": 1.0, "subsamplingRate": 1.0}
 
 
 @dataclass

@@ -55,8 +55,9 @@ def sale_elements(parsed: DataFrame, *extra: str) -> DataFrame:
 
 
 def read_responses(parsed: DataFrame) -> DataFrame:
-    """Sale elements as compact JSON text, one row per array element."""
-    return sale_elements(parsed).select("response_id", "sale_pos", F.to_json("sale").alias("sale"))
+    """Sale elements as compact JSON text, one row per array element (no validation needed)."""
+    return parsed.select("response_id", F.posexplode("sales").alias("sale_pos", "sale")) \
+                 .select("response_id", F.col("sale_pos").cast("int"), F.to_json("sale").alias("sale"))
 
 
 def validate_sales(parsed: DataFrame) -> DataFrame:
