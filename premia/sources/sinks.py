@@ -26,16 +26,42 @@ def month_key(ts_or_date: str) -> F.Column:
     return (F.year(ts_or_date) * 100 + F.month(ts_or_date)).cast("int")
 
 
+# Rows per writer task: a partition value (such as the current, busiest month)
+# is split over as many tasks as its row count needs.
+ROWS_PER_TASK_CONF = "spark.premia.write.rowsPerTask"
+DEFAULT_ROWS_PER_TASK = 2_000_000
+
+
+def _salt(df: DataFrame, partition_col: str, row_key: list[str]) -> F.Column:
+    """Deterministic writer salt in ``0 .. ceil(rows of the value / rows per task) - 1``.
+
+    One counting pass over the partition values (a handful of months or
+    days) sizes the split of each value.
+    """
+    spark = df.sparkSession
+    per_task = int(spark.conf.get(ROWS_PER_TASK_CONF, str(DEFAULT_ROWS_PER_TASK)))
+    counts = df.groupBy(partition_col).count().collect()
+    spreads = {r[0]: max(1, -(-r["count"] // per_task)) for r in counts}
+    if all(v == 1 for v in spreads.values()):
+        return F.lit(0)
+    pairs = [x for k, v in spreads.items() if k is not None for x in (F.lit(k), F.lit(v))]
+    spread = F.coalesce(F.element_at(F.create_map(*pairs), F.col(partition_col)), F.lit(1))
+    return F.pmod(F.xxhash64(*row_key), spread)
+
+
 def write_load(df: DataFrame, path: str, partition_by: list[str], load_id: str,
-               sort_by: list[str] | None = None) -> None:
+               sort_by: list[str] | None = None, row_key: list[str] | None = None) -> None:
     """Write one load's rows under ``load_id``, replacing only that load's partitions.
 
-    Rows are clustered by the partition columns first, so each task writes
-    few files.
+    Rows are clustered by the partition column plus a writer salt sized from
+    that value's row count, so each task writes few files and no partition
+    value lands in one task whatever its size.
     """
-    df.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    spark = df.sparkSession
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     out = df.withColumn("load_id", F.lit(load_id))
-    out = out.repartition(*partition_by) if partition_by else out
+    if partition_by:
+        out = out.repartition(*partition_by, _salt(df, partition_by[0], row_key or df.columns))
     if sort_by:
         out = out.sortWithinPartitions(*partition_by, *sort_by)
     out.write.mode("overwrite").partitionBy(*partition_by, "load_id").parquet(path)
@@ -67,7 +93,8 @@ def append_sales(rows: DataFrame, path: str, load_id: str | None = None) -> str:
     load_id = load_id or new_load_id()
     out = rows.select(*SALES_COLUMNS).withColumn("sold_month", month_key("sold_at"))
     write_load(out, path, ["sold_month"], load_id,
-               sort_by=["market_hash_name", "paint_index", "id"])
+               sort_by=["market_hash_name", "paint_index", "id"],
+               row_key=["market_hash_name", "paint_index", "id", "src_response_id", "src_pos"])
     return load_id
 
 
@@ -90,7 +117,8 @@ def listings_with_defaults(snapshots: DataFrame) -> DataFrame:
 def append_listings(snapshots: DataFrame, path: str, load_id: str | None = None) -> str:
     """Append listing snapshots partitioned by snapshot month; never deduplicated."""
     load_id = load_id or new_load_id()
-    write_load(listings_with_defaults(snapshots), path, ["snapshot_month"], load_id)
+    write_load(listings_with_defaults(snapshots), path, ["snapshot_month"], load_id,
+               row_key=["listing_id", "_snapshot_date", "_ingested_at"])
     return load_id
 
 
@@ -108,5 +136,6 @@ def write_archive(responses: DataFrame, path: str) -> None:
     A day's partition is replaced when the same day is archived again.
     """
     responses.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    (archive_rows(responses).repartition("snapshot_date")
-        .write.mode("overwrite").partitionBy("snapshot_date").parquet(path))
+    rows = archive_rows(responses)
+    (rows.repartition("snapshot_date", _salt(rows, "snapshot_date", ["response_id"]))
+         .write.mode("overwrite").partitionBy("snapshot_date").parquet(path))
