@@ -97,8 +97,41 @@ def _tree_frame(df: DataFrame, target: str) -> DataFrame:
     return M.with_tree_inputs(df).withColumn("label", F.col(target).cast("double"))
 
 
+@dataclass
+class TreeInputs:
+    """Category indexing fitted on the fit rows, and the assembled fit and validation vectors."""
+    prep: object           # PipelineModel: indexer and assembler
+    fit_vec: DataFrame
+    val_vec: DataFrame
+    max_bins: int
+
+    def release(self) -> None:
+        self.fit_vec.unpersist()
+        self.val_vec.unpersist()
+
+
+def tree_inputs(data: TrainingData, target: str) -> TreeInputs:
+    """Index categoricals (unseen values kept) and assemble inputs once for any number of fits.
+
+    The vectors are persisted (memory, spilling to disk), since every
+    boosting round and every tuning trial scans them.
+    """
+    from pyspark import StorageLevel
+    from pyspark.ml import Pipeline
+
+    fit_df = _tree_frame(data.fit, target)
+    indexer, assembler = M.tree_pipeline_stages(fit_df)
+    prep = Pipeline(stages=[indexer, assembler]).fit(fit_df)
+    n_cat = fit_df.agg(*[F.count_distinct(f"{c}_s") for c in M.CATEGORICAL_INPUTS]).first()
+    keep = ["features", "label"]
+    fit_vec = prep.transform(fit_df).select(*keep).persist(StorageLevel.MEMORY_AND_DISK)
+    val_vec = prep.transform(_tree_frame(data.val, target)).select(*keep).persist(StorageLevel.MEMORY_AND_DISK)
+    return TreeInputs(prep, fit_vec, val_vec, max(32, max(n_cat) + 2))
+
+
 def fit_trees(data: TrainingData, target: str, rounds: int = 60, params: dict | None = None,
-              patience: int = 50, seed: int = 7, refit: bool = False) -> TreeFit:
+              patience: int = 50, seed: int = 7, refit: bool = False, inputs: TreeInputs | None = None,
+              train_curve: bool = True) -> TreeFit:
     """Boosted trees (squared loss) on the fit rows, steered by the validation rows.
 
     Spark has no patience setting for early stopping, so the per-round
@@ -106,32 +139,34 @@ def fit_trees(data: TrainingData, target: str, rounds: int = 60, params: dict |
     round is chosen by the patience rule.  With ``refit`` the scored model is
     refitted to that round; otherwise the full ensemble is scored.
     """
-    from pyspark.ml import Pipeline
+    from pyspark.ml import PipelineModel
     from pyspark.ml.regression import GBTRegressor
 
     p = {**DEFAULT_TREE_PARAMS, **(params or {})}
-    fit_df = _tree_frame(data.fit, target)
-    val_df = _tree_frame(data.val, target)
-    indexer, assembler = M.tree_pipeline_stages(fit_df)
-    n_cat = fit_df.agg(*[F.count_distinct(f"{c}_s") for c in M.CATEGORICAL_INPUTS]).first()
-    max_bins = max(32, max(n_cat) + 2)
+    own = inputs is None
+    inputs = inputs or tree_inputs(data, target)
 
     def estimator(n_rounds):
-        return Pipeline(stages=[indexer, assembler, GBTRegressor(
+        return GBTRegressor(
             featuresCol="features", labelCol="label", lossType="squared", maxIter=n_rounds,
             stepSize=float(p["stepSize"]), maxDepth=int(p["maxDepth"]),
             minInstancesPerNode=int(p["minInstancesPerNode"]), subsamplingRate=float(p["subsamplingRate"]),
-            maxBins=max_bins, seed=seed)])
-
-    model = estimator(rounds).fit(fit_df)
-    trees = model.stages[-1]
-    fit_vec, val_vec = model.transform(fit_df), model.transform(val_df)
-    train_rmse = [math.sqrt(v) for v in trees.evaluateEachIteration(fit_vec, "squared")]
-    val_rmse = ([math.sqrt(v) for v in trees.evaluateEachIteration(val_vec, "squared")]
-                if val_vec.limit(1).count() else list(train_rmse))
+            maxBins=inputs.max_bins, seed=seed)
+
+    trees = estimator(rounds).fit(inputs.fit_vec)
+    train_rmse = ([math.sqrt(v) for v in trees.evaluateEachIteration(inputs.fit_vec, "squared")]
+                  if train_curve else [])
+    try:
+        val_rmse = [math.sqrt(v) for v in trees.evaluateEachIteration(inputs.val_vec, "squared")]
+    except Exception:  # no validation rows: steer by the fit rows instead
+        train_rmse = train_rmse or [math.sqrt(v) for v in trees.evaluateEachIteration(inputs.fit_vec, "squared")]
+        val_rmse = list(train_rmse)
     best = M.rounds_by_patience(val_rmse, patience) or rounds
     if refit and best < rounds:
-        model = estimator(best).fit(fit_df)
+        trees = estimator(best).fit(inputs.fit_vec)
+    model = PipelineModel(stages=[*inputs.prep.stages, trees])
+    if own:
+        inputs.release()
     return TreeFit(target, model, rounds, best, train_rmse, val_rmse, p)
 
 
@@ -185,15 +220,20 @@ def tune(data: TrainingData, target: str, trials: int = 40, rounds: int = 10, pa
     Trials run as concurrent Spark jobs; test rows are never read.
     """
     settings = sample_params(trials, seed)
+    inputs = tree_inputs(data, target)
 
     def run(i_p):
         i, p = i_p
-        f = fit_trees(data, target, rounds=rounds, params=p, patience=rounds + 1)
+        f = fit_trees(data, target, rounds=rounds, params=p, patience=rounds + 1, inputs=inputs,
+                      train_curve=False)
         return {"target": target, "trial": i + 1, "params": p, "rounds": f.best_round,
                 "val_rmse": f.val_rmse[f.best_round - 1]}
 
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        results = list(pool.map(run, enumerate(settings)))
+    try:
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            results = list(pool.map(run, enumerate(settings)))
+    finally:
+        inputs.release()
     best = min(results, key=lambda r: (r["val_rmse"], r["trial"]))
     for r in results:
         r["best"] = r is best
