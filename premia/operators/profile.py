@@ -200,16 +200,20 @@ def approx_cardinality(features: DataFrame, columns=CARDINALITY_COLUMNS, rsd: fl
                        exact_below: int = 100) -> DataFrame:
     """HyperLogLog distinct counts per column (NULL not counted).
 
-    Columns whose estimate is near or below ``exact_below`` are recounted
-    exactly in a second pass; their value sets are small by then.
+    The columns are unpivoted so one grouped sketch serves them all (one
+    sketch per column would multiply the aggregation buffer).  Columns whose
+    estimate is near or below ``exact_below`` are recounted exactly; their
+    value sets are small by then.
     """
-    est = features.agg(*[F.approx_count_distinct(c, rsd).alias(c) for c in columns]).first()
-    small = [c for c in columns if est[c] <= exact_below * 1.2]
+    long = _category_long(features, columns).filter(F.col("value").isNotNull())
+    est = {r["column"]: r["n"] for r in
+           long.groupBy("column").agg(F.approx_count_distinct("value", rsd).alias("n")).collect()}
+    small = [c for c in columns if est.get(c, 0) <= exact_below * 1.2]
     exact = {}
     if small:
-        row = features.agg(*[F.count_distinct(c).alias(c) for c in small]).first()
-        exact = {c: row[c] for c in small}
-    rows = [(c, int(exact.get(c, est[c]))) for c in columns]
+        per_value = long.filter(F.col("column").isin(small)).groupBy("column", "value").agg(F.count(F.lit(1)))
+        exact = {r["column"]: r["n"] for r in per_value.groupBy("column").agg(F.count(F.lit(1)).alias("n")).collect()}
+    rows = [(c, int(exact.get(c, est.get(c, 0)))) for c in columns]
     df = features.sparkSession.createDataFrame(rows, "column string, n_distinct_approx bigint")
     return df.withColumn("constant", F.col("n_distinct_approx") == 1)
 
