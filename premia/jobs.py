@@ -68,6 +68,16 @@ def blue_gem_playside(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.blue_gem_playside(latest_sales(spark, tables_dir))
 
 
+def feature_input(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The deduplicated sale columns the features are built from."""
+    return features.feature_input(latest_sales(spark, tables_dir))
+
+
+def preview_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count of the feature rows and the first five in sale-key order."""
+    return profile.preview(feature_frame(spark, tables_dir), dedup.SALE_KEY)
+
+
 def ingest_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows appended per catalog entry and snapshot day, before deduplication."""
     _prepare(spark)

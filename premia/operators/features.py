@@ -30,6 +30,19 @@ FEATURE_COLUMNS = (
 )
 
 
+# Sale columns the feature build reads, in the order the training input lists them.
+FEATURE_INPUT_COLUMNS = (
+    "price", "ref_base_price", "ref_predicted_price", "float_value", "wear_name", "def_index",
+    "paint_index", "paint_seed", "rarity", "is_stattrak", "is_souvenir", "stickers",
+    "keychain_ref_price", "fade_pct", "fade_rank", "fade_type", "blue_gem", "market_hash_name", "sold_at",
+)
+
+
+def feature_input(latest: DataFrame) -> DataFrame:
+    """The 19 sale columns the features derive from, plus ``id`` to keep the sale key; no filter."""
+    return latest.select(*FEATURE_INPUT_COLUMNS, "id")
+
+
 def with_ratios(sales: DataFrame) -> DataFrame:
     """Add ``ratio_b`` (over the base price) and ``ratio_c`` (over the predicted price)."""
     return (sales.withColumn("ratio_b", fx.ratio(F.col("price"), F.col("ref_base_price")))
@@ -114,4 +127,4 @@ def feature_rows(latest: DataFrame, threshold: float = fx.APEX_THRESHOLD) -> Dat
     Filters run on the newest versions only, and everything after the
     deduplication is one projection-and-filter stage.
     """
-    return feature_projection(apex_filter(with_ratios(clean_sales(latest)), threshold))
+    return feature_projection(apex_filter(with_ratios(clean_sales(feature_input(latest))), threshold))

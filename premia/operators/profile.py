@@ -131,6 +131,12 @@ def top_outliers(latest: DataFrame, k: int = 20, threshold: float = fx.APEX_THRE
                         "wear_name", "float_value", "ratio_b", "ratio_c"))
 
 
+def preview(df: DataFrame, key, n: int = 5) -> DataFrame:
+    """Row count and the first ``n`` rows in key order (a top-n, not a full sort)."""
+    total = df.count()
+    return df.orderBy(*key).limit(n).withColumn("n_rows", F.lit(total).cast("bigint"))
+
+
 # ---------------------------------------------------------------- histograms
 
 def histogram(series: DataFrame, bins: int) -> DataFrame:
