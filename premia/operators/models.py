@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from premia.operators.order_stats import exact_quantiles, group_summary
+from premia.operators.order_stats import exact_quantiles
 
 # Model inputs: eleven numeric ones (flags as 0/1) and four categoricals.
 NUMERIC_INPUTS = (
@@ -60,7 +60,7 @@ def error_metrics(scored: DataFrame, label: str = "label", prediction: str = "pr
         med = row["med"]
     else:
         values = base.select(F.lit("all").alias("gid"), F.col("e").alias("v"))
-        med = exact_quantiles(values, [0.5], summary=group_summary(values))["all"][0.5]
+        med = exact_quantiles(values, [0.5])["all"][0.5]
     return {"n": row["n"], "rmse_log": row["rmse"], "mdape": med}
 
 

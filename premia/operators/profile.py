@@ -374,14 +374,13 @@ def box_stats(features: DataFrame, columns=CATEGORY_COLUMNS, targets=TARGETS,
                  .select("gid", "column", "value", "target", "n",
                          F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3")))
     else:
-        summary = group_summary(long.select("gid", "v"))
-        quarts = exact_quantiles(long.select("gid", "v"), QUARTILES, summary=summary)
+        quarts = exact_quantiles(long.select("gid", "v"), QUARTILES)
         rows = []
-        for gid, (n, _, _) in summary.items():
+        for gid in quarts:
             column, value, target = gid.split(_SEP)
-            rows.append((gid, column, None if value == _NULL else value, target, n,
+            rows.append((gid, column, None if value == _NULL else value, target,
                          quarts[gid][0.25], quarts[gid][0.5], quarts[gid][0.75]))
-        q = spark.createDataFrame(rows, "gid string, column string, value string, target string, n bigint, "
+        q = spark.createDataFrame(rows, "gid string, column string, value string, target string, "
                                         "q1 double, median double, q3 double")
     # One row per (column, value, target) group: bounded by category counts.
     q = q.withColumn("lo_fence", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))) \
@@ -389,8 +388,11 @@ def box_stats(features: DataFrame, columns=CATEGORY_COLUMNS, targets=TARGETS,
     fences = q.select("gid", "lo_fence", "hi_fence")
     whiskers = (long.join(F.broadcast(fences), "gid")
                     .groupBy("gid")
-                    .agg(F.min(F.when(F.col("v") >= F.col("lo_fence"), F.col("v"))).alias("whisker_lo"),
+                    .agg(F.count(F.lit(1)).alias("n_rows"),
+                         F.min(F.when(F.col("v") >= F.col("lo_fence"), F.col("v"))).alias("whisker_lo"),
                          F.max(F.when(F.col("v") <= F.col("hi_fence"), F.col("v"))).alias("whisker_hi")))
+    if "n" not in q.columns:
+        q = q.join(whiskers.select("gid", F.col("n_rows").alias("n")), "gid")
     w = Window.partitionBy("column", "target").orderBy(F.col("median").desc(), F.col("value"))
     return (q.join(whiskers, "gid")
              .select("column", "value", "target", "n", "q1", "median", "q3", "whisker_lo", "whisker_hi",
@@ -413,5 +415,5 @@ def single_quantile(values: DataFrame, q: float) -> tuple[int, float | None]:
     summary = group_summary(one)
     if not summary:
         return 0, None
-    return summary["all"][0], exact_quantiles(one, [q], summary=summary)["all"][q]
+    return summary["all"][0], exact_quantiles(one, [q])["all"][q]
 
