@@ -57,7 +57,9 @@ def merge_latest(new_rows: DataFrame, table_path: str, buckets: int | None = Non
         # First load: nothing is read from the table, so write straight to it.
         _overwrite_buckets(latest_sales(new_rows.withColumn("key_bucket", key_bucket(buckets))), table_path)
         return spark.read.parquet(table_path)
-    new = ss.stage(new_rows.withColumn("key_bucket", key_bucket(buckets)), "latest-new")
+    # New rows come from files (a read-back load or a file-stream micro-batch), so reading
+    # them twice (bucket list, then merge) costs two scans and no staging.
+    new = new_rows.withColumn("key_bucket", key_bucket(buckets))
     touched = [r[0] for r in new.select("key_bucket").distinct().collect()]
     if not touched:
         return None
