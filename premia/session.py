@@ -79,14 +79,37 @@ def dataset_tag(path: str) -> str:
     return hashlib.sha1(norm.encode("utf-8")).hexdigest()[:12]
 
 
+# Folders written by :func:`stage` in this process, so they can be removed later.
+_STAGED: list[str] = []
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` under the checkpoint folder and read it back.
 
     Cuts the lineage of a result that several later steps scan (so an
     executor loss re-reads files instead of recomputing shuffles), and gives
-    the readers column pruning and predicate pushdown.
+    the readers column pruning and predicate pushdown.  The folder is
+    recorded for :func:`release_staged`.
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/premia-stage/{name}-{uuid.uuid4().hex}"
     df.write.mode("overwrite").parquet(path)
+    _STAGED.append(path)
     return spark.read.parquet(path)
+
+
+def release_staged(spark: SparkSession) -> int:
+    """Delete the folders :func:`stage` wrote in this process; returns how many.
+
+    Call it once the DataFrames returned by the jobs are no longer needed,
+    since they may still read those folders.  Only folders this process
+    created are removed.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    removed = 0
+    while _STAGED:
+        path = jvm.org.apache.hadoop.fs.Path(_STAGED.pop())
+        if path.getFileSystem(conf).delete(path, True):
+            removed += 1
+    return removed

@@ -84,3 +84,18 @@ def test_listings_keep_every_row(spark):
     out = jobs.load_listings(spark, d)
     assert out.count() == spark.read.parquet(f"{d}/listing_snapshots.parquet").count()
     assert out.filter("stickers IS NULL OR keychains IS NULL OR scm_price IS NULL").count() == 0
+
+
+def test_release_staged_removes_only_staged_folders(spark, tmp_path):
+    import os
+
+    from premia import session as ss
+
+    ss.release_staged(spark)
+    keep = str(tmp_path / "keep")
+    spark.range(3).write.parquet(keep)
+    staged = ss.stage(spark.range(5), "probe")
+    assert staged.count() == 5
+    folder = staged.inputFiles()[0].rsplit("/", 1)[0].replace("file://", "").replace("file:", "")
+    assert ss.release_staged(spark) == 1
+    assert not os.path.exists(folder) and os.path.exists(keep)
