@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,20 +55,13 @@ def warehouse_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+def intermediate_root(spark: SparkSession) -> str:
+    """Shared folder for intermediate tables.
 
-    Only when the session names none (a local run) is a private folder
-    created and registered, so that lineage cuts and stream checkpoints
-    still have a home.
+    The session's ``spark.checkpoint.dir`` where it is set, else a folder
+    beside the tables the jobs write, which every executor can reach too.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="premia-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+    root = spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse_root(spark)}/intermediate"
     return root.rstrip("/")
 
 
@@ -84,7 +76,7 @@ _STAGED: list[str] = []
 
 
 def stage(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` under the checkpoint folder and read it back.
+    """Write ``df`` under :func:`intermediate_root` and read it back.
 
     Cuts the lineage of a result that several later steps scan (so an
     executor loss re-reads files instead of recomputing shuffles), and gives
@@ -92,7 +84,7 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     recorded for :func:`release_staged`.
     """
     spark = df.sparkSession
-    path = f"{checkpoint_root(spark)}/premia-stage/{name}-{uuid.uuid4().hex}"
+    path = f"{intermediate_root(spark)}/premia-stage/{name}-{uuid.uuid4().hex}"
     df.write.mode("overwrite").parquet(path)
     _STAGED.append(path)
     return spark.read.parquet(path)

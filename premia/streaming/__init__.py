@@ -11,17 +11,16 @@ order.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
-from premia import session as ss
 
+def checkpoint_for(job: str, output: str) -> str:
+    """Checkpoint folder of a stream: beside the table it maintains.
 
-def checkpoint_for(spark: SparkSession, job: str, output: str) -> str:
-    """Checkpoint folder of a stream, tied to the location of what it maintains."""
-    digest = hashlib.sha1(output.encode("utf-8")).hexdigest()[:16]
-    return f"{ss.checkpoint_root(spark)}/premia-streams/{job}-{digest}"
+    Progress and table then live and move together, so a restart under other
+    session settings continues where the table stands.
+    """
+    return f"{output.rstrip('/')}-{job}-checkpoint"
 
 
 def file_stream(spark: SparkSession, source: str, **options) -> DataFrame:

@@ -37,7 +37,7 @@ def incremental_ingest(spark: SparkSession, source: str, runs: DataFrame, tables
 
     stream = file_stream(spark, source, maxFilesPerTrigger=max_files_per_trigger)
     writer = (stream.writeStream.foreachBatch(process)
-              .option("checkpointLocation", checkpoint_for(spark, "incremental-ingest", tables.sales)))
+              .option("checkpointLocation", checkpoint_for("incremental-ingest", tables.sales)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -53,7 +53,7 @@ def streaming_latest(spark: SparkSession, source: str, table_path: str, features
     stream = file_stream(spark, source, maxFilesPerTrigger=max_files_per_trigger)
     job = "streaming-features" if features_path else "streaming-latest"
     writer = (stream.writeStream.foreachBatch(process)
-              .option("checkpointLocation", checkpoint_for(spark, job, features_path or table_path)))
+              .option("checkpointLocation", checkpoint_for(job, features_path or table_path)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -73,7 +73,7 @@ def streaming_drift(spark: SparkSession, source: str, table_path: str,
         batch.coalesce(1).write.mode("overwrite").parquet(table_path)
 
     writer = (counts.writeStream.outputMode("complete").foreachBatch(write)
-              .option("checkpointLocation", checkpoint_for(spark, "streaming-drift", table_path)))
+              .option("checkpointLocation", checkpoint_for("streaming-drift", table_path)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
