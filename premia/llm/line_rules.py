@@ -1,7 +1,7 @@
 """Quality rules for documents, led by how many documents of a host share a line.
 
 Lines such as menus, banners and footers stand in a large part of a host's
-documents.  Every line is normalised (ASCII lower case, digits as 0, white
+documents.  Every line is normalised (lower case, digits as 0, white
 space runs as one space) and hashed; per host the distinct texts that hold it
 are counted, so exact copies of a document count once.  A line above the
 limits is removed wherever it stands, except in the first document that has
@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 
 from premia.session import stage
 
-SPACES = " \t\n\x0b\x0c\r"
-SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEATED_SHARE = 0.5
 LINE_MIN_DOCUMENTS = 10    # a line in fewer documents is never common
@@ -33,42 +31,39 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(text, "[ \\x09-\\x0D]+"), "")
 
 
-def _without(text: Column, characters: str) -> Column:
-    return F.translate(text, characters, "")
-
-
-def normalised_line(line: Column) -> Column:
-    """Hash of a line's normalised text."""
-    plain = F.regexp_replace(F.regexp_replace(F.lower(line), "[0-9]+", "0"), "[ \\x09-\\x0D]+", " ")
-    return F.xxhash64(F.trim(plain))
+def _plain(line: Column) -> Column:
+    """A line's normalised text: its words in lower case with digits as 0, one space between them."""
+    spaced = F.regexp_replace(line, "[ \\x09-\\x0D]{2,}|[\\x09-\\x0D]", " ")
+    return F.lower(F.trim(F.regexp_replace(spaced, "[0-9]+", "0")))
 
 
 def text_measures(docs: DataFrame) -> DataFrame:
     """Per document: words, their characters, symbols, repeated lines and words in repeated runs of three.
 
-    A document's runs are sorted by their hash, so equal runs stand side by
-    side and no run is searched for; the work is that of one sort.
+    Where some run repeats, the runs are sorted by their hash, so that equal
+    ones stand side by side and none is searched for.
     """
     text = F.coalesce("text", F.lit(""))
-    lines = F.filter(F.split(text, "\n"), lambda x: F.length(_without(x, SPACES)) > 0)
-    df = docs.select("doc_id", "source", _words(text).alias("words"), lines.alias("lines"),
-                     F.length(_without(text, SPACES)).alias("word_chars"),
-                     (F.length(text) - F.length(_without(text, SYMBOLS))).alias("n_symbols"))
+    lines = F.filter(F.split(text, "\n"), lambda x: x.rlike("[^ \\x09-\\x0D]"))
+    df = docs.select("doc_id", _words(text).alias("words"), lines.alias("lines"),
+                     F.length(F.regexp_replace(text, "[^#*$%&|<>]+", "")).alias("n_symbols"))
     word = lambda i: F.get("words", i)
     runs = F.when(F.size("words") >= 3, F.transform(
-        F.sequence(F.lit(0), F.size("words") - 3),
-        lambda i: F.struct(F.xxhash64(word(i), word(i + 1), word(i + 2)).alias("run"), i.alias("at"))))
-    df = df.select("doc_id", "source", F.size("words").cast("bigint").alias("n_words"),
-                   F.col("word_chars").cast("bigint"), F.col("n_symbols").cast("bigint"),
+        F.sequence(F.lit(0), F.size("words") - 3), lambda i: F.xxhash64(word(i), word(i + 1), word(i + 2))))
+    df = df.select("doc_id", F.size("words").cast("bigint").alias("n_words"),
+                   F.length(F.array_join("words", "")).cast("bigint").alias("word_chars"),
+                   F.col("n_symbols").cast("bigint"),
                    (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),
-                   F.sort_array(runs).alias("runs"))
+                   runs.alias("runs"))
+    placed = F.transform("runs", lambda x, i: F.struct(x.alias("run"), i.alias("at")))
+    df = df.withColumn("runs", F.when(F.size(F.array_distinct("runs")) < F.size("runs"), F.sort_array(placed)))
     equal = lambda x, i: F.coalesce(F.get("runs", i)["run"] == x["run"], F.lit(False))
     twice = F.filter("runs", lambda x, i: equal(x, i - 1) | equal(x, i + 1))
     df = df.withColumn("at", F.sort_array(F.transform(twice, lambda x: x["at"])))
     # Each repeated run covers three words, less what the next one covers too.
     covered = F.transform("at", lambda a, i: F.least(F.lit(3), F.coalesce(F.get("at", i + 1) - a, F.lit(3))))
     total = F.aggregate(covered, F.lit(0), lambda s, x: s + x)
-    return df.select("doc_id", "source", "n_words", "word_chars", "n_symbols", "n_dup_lines",
+    return df.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
                      F.coalesce(total, F.lit(0)).cast("bigint").alias("n_repeat_words"))
 
 
@@ -76,9 +71,11 @@ def document_lines(docs: DataFrame) -> DataFrame:
     """The distinct normalised lines of every document, with the words they hold there in all."""
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", F.coalesce("source", F.lit("")).alias("host"), F.xxhash64(text).alias("copy"),
-                       F.explode(F.split(text, "\n")).alias("line"))
-    rows = rows.select("doc_id", "host", "copy", normalised_line(F.col("line")).alias("line"),
-                       F.size(_words(F.col("line"))).alias("words")).filter("words > 0")
+                       F.transform(F.split(text, "\n"), _plain).alias("lines"))
+    # The outer form, as for the inner one Spark would first filter on the size of ``lines`` and so build it twice.
+    rows = rows.select("doc_id", "host", "copy", F.explode_outer("lines").alias("line")).filter("line <> ''")
+    words = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
+    rows = rows.select("doc_id", "host", "copy", F.xxhash64("line").alias("line"), words.alias("words"))
     return rows.groupBy("doc_id", "host", "copy", "line").agg(F.sum("words").alias("words"))
 
 
@@ -110,7 +107,7 @@ def _with_verdict(measures: DataFrame, removed: DataFrame) -> DataFrame:
 
 def judge_documents(docs: DataFrame) -> DataFrame:
     """One row per document with its measures, the words lost to common lines and the verdict ``kept``."""
-    judged = _with_verdict(text_measures(docs).drop("source"), removed_lines(docs).drop("gone"))
+    judged = _with_verdict(text_measures(docs), removed_lines(docs).drop("gone"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", "kept", F.col("n_common_words").cast("bigint"))
 
@@ -119,10 +116,10 @@ def clean_documents(docs: DataFrame) -> DataFrame:
     """The documents that pass, in the columns of ``docs``, without the lines that their host repeats."""
     removed = stage(removed_lines(docs), "removed-lines")
     # Written out, as a filter on the verdict would otherwise move below the measures and repeat them.
-    judged = stage(_with_verdict(text_measures(docs).drop("source"), removed.drop("gone")), "judged-documents")
+    judged = stage(_with_verdict(text_measures(docs), removed.drop("gone")), "judged-documents")
     passed = judged.filter("kept").select("doc_id").join(removed.select("doc_id", "gone"), "doc_id", "left")
     lines = F.filter(F.split("text", "\n"),
-                     lambda x: ~F.array_contains("gone", normalised_line(x)))
+                     lambda x: ~F.array_contains("gone", F.xxhash64(_plain(x))))
     text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n"))
     out = docs.join(passed, "doc_id").withColumn("text", text)
     if "n_chars" in docs.columns:
