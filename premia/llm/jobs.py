@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from premia.llm import bpe, decontamination, line_rules, near_duplicates, secrets
+from premia.llm import (bpe, decontamination, language_model, licences, line_rules, near_duplicates, quality_model,
+                        repeated_passages, secrets, surrogates)
 from premia.sources.tables import read_table
 
 
@@ -32,3 +33,28 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents that hold benchmark questions, copied or with other values in them."""
     return decontamination.contaminated_documents(read_table(spark, tables_dir, "documents"),
                                                   read_table(spark, tables_dir, "benchmark"))
+
+
+def surrogate_texts(spark: SparkSession, tables_dir: str, key: str = "premia") -> DataFrame:
+    """Every document with its personal data replaced; outside trials ``key`` is a secret of the caller."""
+    return surrogates.replace_personal_data(read_table(spark, tables_dir, "documents"), key)
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Junk and toxicity scores of every document, learned from weak labellers and the table ``labels``."""
+    return quality_model.classify(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document under word counts and under the trained model."""
+    return language_model.score_by_fold(read_table(spark, tables_dir, "documents"))
+
+
+def passage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document that repeat a passage of an earlier one."""
+    return repeated_passages.passage_report(read_table(spark, tables_dir, "documents"))
+
+
+def licence_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences named or granted in every document."""
+    return licences.licence_report(read_table(spark, tables_dir, "documents"))
