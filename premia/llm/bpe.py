@@ -17,6 +17,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -154,6 +155,12 @@ class ByteBpe:
         return (m.span() for m in self._split.finditer(text, start))
 
 
+@lru_cache(maxsize=2)
+def codec(rank_lines: bytes) -> ByteBpe:
+    """The codec of a vocabulary, built once per process, so later tasks find its pieces remembered."""
+    return ByteBpe(rank_lines)
+
+
 class EncodedText:
     """A text kept together with its encoding, which appends and edits update near the change only."""
 
@@ -201,7 +208,7 @@ def _lists(rows: list[np.ndarray], kind: pa.DataType) -> pa.Array:
 def encode_documents(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The token ids of every whole text: columns ``id_col`` and ``ids`` (array of int)."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = ByteBpe(ranks)
+        bpe = codec(ranks)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
@@ -216,7 +223,7 @@ def encode_documents(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text
 def decode_documents(tokens: DataFrame, ranks: bytes) -> DataFrame:
     """Adds ``decoded`` (binary), the bytes that the column ``ids`` stands for; other columns stay."""
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = ByteBpe(ranks)
+        bpe = codec(ranks)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
