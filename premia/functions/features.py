@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from premia.functions import variant as V
+
 # Apex outlier threshold: a sale above this multiple of either reference price
 # is an outlier.
 APEX_THRESHOLD = 10.0
@@ -73,11 +75,6 @@ def sticker_to_base_ratio(stickers="stickers", base="ref_base_price") -> Column:
     return ratio(total_sticker_value(stickers), F.col(base))
 
 
-# A JSON string counts as a number when it is written as a decimal number.
-_DECIMAL_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
-_NUMERIC_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
-
-
 def blue_gem_playside(blue_gem="blue_gem", key="playside_blue") -> Column:
     """Play-side blue score from the free-form blue-gem JSON text.
 
@@ -85,10 +82,5 @@ def blue_gem_playside(blue_gem="blue_gem", key="playside_blue") -> Column:
     other input (NULL, bad JSON, not an object, missing key, other types)
     gives 0.0.
     """
-    value = F.variant_get(F.try_parse_json(F.col(blue_gem)), f"$.{key}", "variant")
-    typ = F.schema_of_variant(value)
-    as_number = F.try_variant_get(value, "$", "double")
-    as_text = F.try_variant_get(value, "$", "string")
-    numeric = typ.isin(*_NUMERIC_TYPES) | typ.startswith("DECIMAL")
-    text_number = (typ == "STRING") & as_text.rlike(_DECIMAL_TEXT)
-    return F.coalesce(F.when(numeric | text_number, as_number), F.lit(0.0))
+    value = V.at(V.strict_parse(F.col(blue_gem)), f"$.{key}")
+    return F.coalesce(F.when(V.is_number(value), V.get(value, "$", "double")), F.lit(0.0))

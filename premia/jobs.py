@@ -352,8 +352,7 @@ def upsert_latest_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge a day's landed responses into the maintained latest-version table."""
     _prepare(spark)
     table = output_dir(spark, tables_dir, "latest_sales")
-    if latest_table.read_latest(spark, table) is None:
-        latest_table.merge_latest(read_table(spark, tables_dir, "sale_log"), table)
+    latest_table.merge_new_files(read_table(spark, tables_dir, "sale_log"), table)
     tables = _ingest_tables(spark, tables_dir)
     load_id = ingest.run_ingest(read_table(spark, tables_dir, "sale_responses"),
                                 read_table(spark, tables_dir, "schedule_runs"), DEFAULT_INGEST_TIME, tables)
@@ -415,12 +414,13 @@ def additive_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _metrics_frame(spark, rows, "term string, coefficient double, rmse_log double, mdape double")
 
 
-TREE_ROUNDS = 30
+# Boosting starts with this many rounds and goes on until 50 bring no gain on the validation rows.
+TREE_ROUNDS, MOST_TREE_ROUNDS = 100, 2000
 
 
 def _boosted(spark: SparkSession, tables_dir: str, target: str) -> DataFrame:
     data = training_data(spark, tables_dir)
-    fit = training.fit_trees(data, target, rounds=TREE_ROUNDS)
+    fit = training.fit_trees(data, target, rounds=TREE_ROUNDS, most_rounds=MOST_TREE_ROUNDS, refit=True)
     return training.tree_predictions(fit, data.test)
 
 
@@ -436,7 +436,7 @@ def boosted_trees_c(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Model B's inputs ranked by the trees' own importance, summing to 100."""
-    fit = training.fit_trees(training_data(spark, tables_dir), "target_b", rounds=TREE_ROUNDS)
+    fit = training.fit_trees(training_data(spark, tables_dir), "target_b", rounds=TREE_ROUNDS, most_rounds=MOST_TREE_ROUNDS, refit=True)
     ranked = sorted(training.feature_importance(fit), key=lambda r: (-r[1], r[0]))
     return _metrics_frame(spark, [(n, v, i + 1) for i, (n, v) in enumerate(ranked)],
                           "feature string, importance double, rank int")
@@ -447,7 +447,7 @@ def learning_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     data = training_data(spark, tables_dir)
     rows = []
     for target in ("target_b", "target_c"):
-        fit = training.fit_trees(data, target, rounds=TREE_ROUNDS)
+        fit = training.fit_trees(data, target, rounds=TREE_ROUNDS, most_rounds=MOST_TREE_ROUNDS, refit=True)
         for r, (tr, va) in enumerate(zip(fit.train_rmse, fit.val_rmse), start=1):
             rows.append((target, r, tr, va, r == fit.best_round))
     return _metrics_frame(spark, rows, "target string, round int, train_rmse double, val_rmse double, best boolean")
@@ -475,7 +475,7 @@ def _leaderboard(spark: SparkSession, data: training.TrainingData, params_b=None
     base = training.trivial_baseline(data)
     scored = {}
     for name, target, params in (("boosted_b", "target_b", params_b), ("boosted_c", "target_c", params_c)):
-        fit = training.fit_trees(data, target, rounds=TREE_ROUNDS, params=params)
+        fit = training.fit_trees(data, target, rounds=TREE_ROUNDS, params=params, most_rounds=MOST_TREE_ROUNDS, refit=True)
         preds = training.tree_predictions(fit, data.test)
         scored[name] = models.error_metrics(preds)
     a_choice = "ridge_a" if ridge_m["rmse_log"] <= additive_m["rmse_log"] else "additive_a"

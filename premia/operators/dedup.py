@@ -10,13 +10,7 @@ SALE_KEY = ("market_hash_name", "paint_index", "id")
 VERSION_ORDER = ("_ingested_at", "src_response_id", "src_pos")
 
 # What latest_sales returns, stated as SQL over the raw log.
-LATEST_SALES_SQL = """
-SELECT * EXCLUDE (rn) FROM (
-  SELECT *, row_number() OVER (
-    PARTITION BY market_hash_name, paint_index, id
-    ORDER BY _ingested_at DESC, src_response_id DESC, src_pos DESC) AS rn
-  FROM sale_log) WHERE rn = 1
-"""
+
 
 
 def latest_sales(log: DataFrame, key=SALE_KEY, version=VERSION_ORDER) -> DataFrame:

@@ -407,13 +407,3 @@ def ingest_history(log: DataFrame) -> DataFrame:
                .agg(F.count(F.lit(1)).alias("rows"),
                     F.count_distinct("src_response_id").alias("n_responses"),
                     F.count_distinct("id").alias("n_sales")))
-
-
-def single_quantile(values: DataFrame, q: float) -> tuple[int, float | None]:
-    """``(n, quantile)`` of the ``v`` column, exact, by linear interpolation."""
-    one = values.select(F.lit("all").alias("gid"), F.col("v").cast("double").alias("v"))
-    summary = group_summary(one)
-    if not summary:
-        return 0, None
-    return summary["all"][0], exact_quantiles(one, [q])["all"][q]
-

@@ -26,7 +26,7 @@ STICKER_TYPE = "array<struct<sticker_id:bigint,slot:smallint,name:string,ref_pri
 
 # Required item fields and their kinds.
 ITEM_STRINGS = ("market_hash_name", "wear_name")
-ITEM_INTEGERS = ("def_index", "paint_index", "paint_seed", "rarity")
+ITEM_INTEGERS = {"def_index": "int", "paint_index": "int", "paint_seed": "bigint", "rarity": "smallint"}  # as stored
 ITEM_NUMBERS = ("float_value",)
 ITEM_BOOLEANS = ("is_stattrak", "is_souvenir")
 
@@ -38,11 +38,11 @@ def _check(ok: Column, path: str) -> Column:
 def _price_ref_ok(ref: Column) -> Column:
     """A sticker or keychain reference: absent, null, or an object with integer price and quantity."""
     return V.absent_or_null(ref) | (V.is_object(ref)
-                                    & V.is_integer(V.at(ref, "$.price")) & V.is_integer(V.at(ref, "$.quantity")))
+                                    & V.is_integer(V.at(ref, "$.price"), "int") & V.is_integer(V.at(ref, "$.quantity")))
 
 
 def _attachment_ok(a: Column, keychain: bool) -> Column:
-    ok = (V.is_object(a) & V.is_integer(V.at(a, "$.stickerId")) & V.is_integer(V.at(a, "$.slot"))
+    ok = (V.is_object(a) & V.is_integer(V.at(a, "$.stickerId")) & V.is_integer(V.at(a, "$.slot"), "smallint")
           & V.is_string(V.at(a, "$.name")) & _price_ref_ok(V.at(a, "$.reference")))
     if keychain:
         pattern = V.at(a, "$.pattern")
@@ -82,15 +82,15 @@ def sale_errors(sale: Column) -> Column:
     checks = [
         _check(V.is_object(sale), "$"),
         _check(V.is_string(at("$.id")), "id"),
-        _check(V.is_string(sold_at) & F.try_to_timestamp(V.get(sold_at, "$", "string")).isNotNull(), "sold_at"),
-        _check(V.is_integer(at("$.price")), "price"),
+        _check(V.is_string(sold_at) & V.iso_time(V.get(sold_at, "$", "string")).isNotNull(), "sold_at"),
+        _check(V.is_integer(at("$.price"), "int"), "price"),
         _check(item_obj, "item"),
     ]
     item_checks = []
     for f in ITEM_STRINGS:
         item_checks.append((V.is_string(at(f"$.item.{f}")), f"item.{f}"))
     for f in ITEM_INTEGERS:
-        item_checks.append((V.is_integer(at(f"$.item.{f}")), f"item.{f}"))
+        item_checks.append((V.is_integer(at(f"$.item.{f}"), ITEM_INTEGERS[f]), f"item.{f}"))
     for f in ITEM_NUMBERS:
         item_checks.append((V.is_number(at(f"$.item.{f}")), f"item.{f}"))
     for f in ITEM_BOOLEANS:
@@ -104,10 +104,10 @@ def sale_errors(sale: Column) -> Column:
     ref_ok = (V.absent_or_null(ref)
               | (V.is_object(ref)
                  & (V.is_empty_object(ref)
-                    | (V.is_integer(at("$.reference.base_price")) & V.is_integer(at("$.reference.predicted_price"))
+                    | (V.is_integer(at("$.reference.base_price"), "int") & V.is_integer(at("$.reference.predicted_price"), "int")
                        & V.is_integer(at("$.reference.quantity"))
                        & (V.absent(factor) | V.is_number(factor))
-                       & (V.absent(kc_price) | V.is_integer(kc_price))))))
+                       & (V.absent(kc_price) | V.is_integer(kc_price, "int"))))))
     checks.append(_check(ref_ok, "reference"))
 
     scalar_errors = F.filter(F.array(*checks), lambda e: e.isNotNull())
@@ -156,7 +156,7 @@ def flat_sale_columns(sale: Column) -> list[Column]:
     fade_on = V.is_object(fade)
     return [
         V.get(sale, "$.id", "string").alias("id"),
-        F.try_to_timestamp(V.get(sale, "$.sold_at", "string")).alias("sold_at"),
+        V.iso_time(V.get(sale, "$.sold_at", "string")).alias("sold_at"),
         V.get(sale, "$.price", "int").alias("price"),
         V.get(sale, "$.item.market_hash_name", "string").alias("market_hash_name"),
         V.get(sale, "$.item.def_index", "int").alias("def_index"),

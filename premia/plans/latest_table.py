@@ -71,6 +71,26 @@ def merge_latest(new_rows: DataFrame, table_path: str, buckets: int | None = Non
     return merged
 
 
+def merge_new_files(log: DataFrame, table_path: str) -> None:
+    """Merge the rows of those files of ``log`` that no earlier call has merged.
+
+    The merged files are listed beside the table by path, time and size, after
+    their rows are in it; stopping in between only repeats a merge, which
+    changes nothing.
+    """
+    listed = f"{table_path.rstrip('/')}-merged-files"
+    file = F.struct(*(F.col(f"_metadata.{c}") for c in ("file_path", "file_modification_time", "file_size")))
+    rows = log.select("*", F.xxhash64(file).alias("source_file"))
+    new = rows.select("source_file").distinct()
+    known = read_table_or_empty(log.sparkSession, listed)
+    if known is not None:
+        new = new.join(known, "source_file", "left_anti")
+    new = ss.stage(new, "new-log-files")
+    if not new.isEmpty():
+        merge_latest(rows.join(new, "source_file", "left_semi").drop("source_file"), table_path)
+        new.write.mode("append").parquet(listed)
+
+
 def read_latest(spark, table_path: str) -> DataFrame | None:
     df = read_table_or_empty(spark, table_path)
     return None if df is None else df.drop("key_bucket")

@@ -17,12 +17,14 @@ def run_report(run_id: int, runs: DataFrame, catalog_files: DataFrame, responses
 
     Responses are matched on the full catalog key (name and paint index,
     NULL matching NULL), never on the name alone.  Only the run's responses
-    are read (the filter reaches the scan), loaded as the daily job does, and
+    for due entries are read and loaded as the daily job does, and
     the snapshot date comes from the run's interval end.
     """
     run = runs.filter(F.col("run_id") == F.lit(run_id))
     due = catalog.rotation_batch(run, catalog.read_catalog(catalog_files), catalog.batch_count(catalog_files))
-    landed = responses.filter(F.col("run_id") == F.lit(run_id))
+    entry = ((F.col("r.market_hash_name") == F.col("d.market_hash_name"))
+             & F.col("r.paint_index").eqNullSafe(F.col("d.paint_index")))
+    landed = responses.filter(F.col("run_id") == F.lit(run_id)).alias("r").join(due.alias("d"), entry, "left_semi")
     load_id = ingest.run_ingest(landed, runs, ingested_at, tables, load_id=f"R{run_id}")
     report = sinks.read_load(responses.sparkSession, tables.report, load_id,
                              ["response_id", "market_hash_name", "paint_index", "rows_inserted"],

@@ -131,18 +131,20 @@ def tree_inputs(data: TrainingData, target: str) -> TreeInputs:
 
 def fit_trees(data: TrainingData, target: str, rounds: int = 60, params: dict | None = None,
               patience: int = 50, seed: int = 7, refit: bool = False, inputs: TreeInputs | None = None,
-              train_curve: bool = True) -> TreeFit:
+              train_curve: bool = True, most_rounds: int | None = None) -> TreeFit:
     """Boosted trees (squared loss) on the fit rows, steered by the validation rows.
 
     Spark has no patience setting for early stopping, so the per-round
-    validation error is read with ``evaluateEachIteration`` and the best
-    round is chosen by the patience rule.  With ``refit`` the scored model is
+    validation error is read with ``evaluateEachIteration``.  As long as the
+    error still fell in the last ``patience`` rounds, twice the rounds are
+    fitted, up to ``most_rounds``.  With ``refit`` the scored model is
     refitted to that round; otherwise the full ensemble is scored.
     """
     from pyspark.ml import PipelineModel
     from pyspark.ml.regression import GBTRegressor
 
     p = {**DEFAULT_TREE_PARAMS, **(params or {})}
+    most_rounds = most_rounds or rounds
     own = inputs is None
     inputs = inputs or tree_inputs(data, target)
 
@@ -153,15 +155,16 @@ def fit_trees(data: TrainingData, target: str, rounds: int = 60, params: dict |
             minInstancesPerNode=int(p["minInstancesPerNode"]), subsamplingRate=float(p["subsamplingRate"]),
             maxBins=inputs.max_bins, seed=seed)
 
-    trees = estimator(rounds).fit(inputs.fit_vec)
+    steering = inputs.fit_vec if inputs.val_vec.isEmpty() else inputs.val_vec
+    while True:
+        trees = estimator(rounds).fit(inputs.fit_vec)
+        val_rmse = [math.sqrt(v) for v in trees.evaluateEachIteration(steering, "squared")]
+        best = M.rounds_by_patience(val_rmse, patience) or rounds
+        if rounds >= most_rounds or best + patience <= rounds:
+            break
+        rounds = min(2 * rounds, most_rounds)  # the first rounds come out the same again
     train_rmse = ([math.sqrt(v) for v in trees.evaluateEachIteration(inputs.fit_vec, "squared")]
                   if train_curve else [])
-    try:
-        val_rmse = [math.sqrt(v) for v in trees.evaluateEachIteration(inputs.val_vec, "squared")]
-    except Exception:  # no validation rows: steer by the fit rows instead
-        train_rmse = train_rmse or [math.sqrt(v) for v in trees.evaluateEachIteration(inputs.fit_vec, "squared")]
-        val_rmse = list(train_rmse)
-    best = M.rounds_by_patience(val_rmse, patience) or rounds
     if refit and best < rounds:
         trees = estimator(best).fit(inputs.fit_vec)
     model = PipelineModel(stages=[*inputs.prep.stages, trees])

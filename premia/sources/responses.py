@@ -30,7 +30,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     ``sale_errors`` (``array<array<string>>``), ``n_sales``, ``status``
     ('malformed', 'empty', 'rejected' or 'loaded') and ``first_bad_pos``.
     """
-    doc = F.try_parse_json(F.col("body"))
+    doc = V.strict_parse(F.col("body"))
     parsed = (responses.withColumn("_doc", doc)
                        .withColumn("sales", V.as_array(F.col("_doc")))
                        .withColumn("sale_errors", F.transform("sales", sale_errors)))
@@ -150,14 +150,19 @@ def first_sale_profile(parsed: DataFrame) -> DataFrame:
     kc = V.at(ref, "$.keychain_price")
     keychain_usd = F.when(V.is_object(ref), F.when(V.absent(kc), F.lit(0.0)).otherwise(num(ref, "$.keychain_price")) / 100)
     seed = V.at(item, "$.paint_seed")
+
+    def count(field):
+        held = V.at(item, f"$.{field}")  # a value that is no list has no count
+        return F.when(V.absent_or_null(held), F.lit(0)).otherwise(
+            F.when(V.is_array(held), F.size(V.as_array(held)))).cast("int")
     return (parsed.filter(F.col("n_sales") > 0)
                   .select("response_id",
                           F.when(V.is_string(V.at(s, "$.sold_at")), V.get(s, "$.sold_at", "string")).alias("sold_at"),
                           (price / 100).alias("price_usd"),
                           num(item, "$.float_value").alias("float_value"),
                           F.when(V.is_integer(seed), V.get(seed, "$", "bigint")).alias("paint_seed"),
-                          F.coalesce(F.size(V.as_array(V.at(item, "$.stickers"))), F.lit(0)).cast("int").alias("n_stickers"),
-                          F.coalesce(F.size(V.as_array(V.at(item, "$.keychains"))), F.lit(0)).cast("int").alias("n_keychains"),
+                          count("stickers").alias("n_stickers"),
+                          count("keychains").alias("n_keychains"),
                           V.object_json(V.at(item, "$.fade")).alias("fade"),
                           V.object_json(V.at(item, "$.blue_gem")).alias("blue_gem"),
                           (num(ref, "$.base_price") / 100).alias("base_usd"),
@@ -183,7 +188,7 @@ def item_price_summary(parsed: DataFrame) -> DataFrame:
     prices = F.array_sort(F.filter(F.transform(_sales_or_empty(), lambda s: F.when(
         V.is_number(V.at(s, "$.price")), V.get(s, "$.price", "double") / 100)), lambda x: x.isNotNull()))
     times = F.filter(F.transform(_sales_or_empty(), lambda s: F.when(
-        V.is_string(V.at(s, "$.sold_at")), F.try_to_timestamp(V.get(s, "$.sold_at", "string")))),
+        V.is_string(V.at(s, "$.sold_at")), V.iso_time(V.get(s, "$.sold_at", "string")))),
         lambda x: x.isNotNull())
     return (parsed.filter(F.col("n_sales") > 0)
                   .withColumn("_p", prices).withColumn("_t", times)

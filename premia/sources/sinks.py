@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from premia.operators.validate import SALES_COLUMNS
+from premia.session import stage
 
 
 def new_load_id() -> str:
@@ -133,9 +134,16 @@ def archive_rows(responses: DataFrame) -> DataFrame:
 def write_archive(responses: DataFrame, path: str) -> None:
     """Save response bodies per day (Parquet keeps them byte for byte) for replay.
 
-    A day's partition is replaced when the same day is archived again.
+    A day that is archived again keeps the responses it has and gains the new
+    ones; a response archived before is replaced.
     """
-    responses.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    spark = responses.sparkSession
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     rows = archive_rows(responses)
+    archived = read_table_or_empty(spark, path)
+    if archived is not None:
+        days = rows.select("snapshot_date").distinct()
+        kept = archived.join(days, "snapshot_date", "left_semi").join(rows.select("response_id"), "response_id", "left_anti")
+        rows = stage(rows.unionByName(kept.select(*rows.columns)), "archive-days")
     (rows.repartition("snapshot_date", _salt(rows, "snapshot_date", ["response_id"]))
          .write.mode("overwrite").partitionBy("snapshot_date").parquet(path))
