@@ -348,6 +348,15 @@ def scheduled_ingest_run(spark: SparkSession, tables_dir: str, run_id: int | Non
                               DEFAULT_INGEST_TIME, tables)
 
 
+def ingest_run_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run: due entries, those without a response, and how many responses were empty, rejected or malformed."""
+    status = responses.reject_responses(_parsed(spark, tables_dir)).select("response_id", "status")
+    landed = read_table(spark, tables_dir, "sale_responses").select(
+        "response_id", "run_id", "market_hash_name", "paint_index").dropDuplicates(["response_id"])
+    return runplan.run_health(read_table(spark, tables_dir, "schedule_runs"), rotation_batch(spark, tables_dir),
+                              landed.join(status, "response_id"))
+
+
 def upsert_latest_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge a day's landed responses into the maintained latest-version table."""
     _prepare(spark)
@@ -447,7 +456,7 @@ def learning_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     data = training_data(spark, tables_dir)
     rows = []
     for target in ("target_b", "target_c"):
-        fit = training.fit_trees(data, target, rounds=TREE_ROUNDS, most_rounds=MOST_TREE_ROUNDS, refit=True)
+        fit = training.fit_trees(data, target, rounds=TREE_ROUNDS, most_rounds=MOST_TREE_ROUNDS)
         for r, (tr, va) in enumerate(zip(fit.train_rmse, fit.val_rmse), start=1):
             rows.append((target, r, tr, va, r == fit.best_round))
     return _metrics_frame(spark, rows, "target string, round int, train_rmse double, val_rmse double, best boolean")

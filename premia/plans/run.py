@@ -38,3 +38,23 @@ def run_report(run_id: int, runs: DataFrame, catalog_files: DataFrame, responses
                .select(due["run_id"], due["batch_id"], due["entry_pos"], due["market_hash_name"],
                        due["paint_index"], F.coalesce(per_entry["n_responses"], F.lit(0)).cast("bigint").alias("n_responses"),
                        F.coalesce(per_entry["rows_inserted"], F.lit(0)).cast("bigint").alias("rows_inserted")))
+
+
+def run_health(runs: DataFrame, due: DataFrame, landed: DataFrame) -> DataFrame:
+    """How complete and how sound each run's responses are.
+
+    ``due`` has the catalog entries of every run and ``landed`` one row per
+    response with its ``status``.  Responses count only for entries due in
+    their own run; a run without responses keeps its row.
+    """
+    match = ((F.col("d.run_id") == F.col("l.run_id")) & (F.col("d.market_hash_name") == F.col("l.market_hash_name"))
+             & F.col("d.paint_index").eqNullSafe(F.col("l.paint_index")))
+    missing = due.alias("d").join(landed.alias("l"), match, "left_anti").groupBy("run_id").agg(F.count(F.lit(1)).alias("n_missing"))
+    counted = landed.alias("l").join(due.alias("d"), match, "left_semi").groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("n_responses"),
+        *(F.avg((F.col("status") == s).cast("double")).alias(f"share_{s}") for s in ("empty", "rejected", "malformed")))
+    entries = due.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_due"))
+    return (runs.join(entries, "run_id", "left").join(missing, "run_id", "left").join(counted, "run_id", "left")
+            .fillna(0, ["n_due", "n_missing", "n_responses"])
+            .select("run_id", F.to_date("data_interval_end").alias("snapshot_date"), "run_type", "state", "n_due",
+                    "n_missing", "n_responses", "share_empty", "share_rejected", "share_malformed"))

@@ -148,7 +148,7 @@ def first_sale_profile(parsed: DataFrame) -> DataFrame:
     price = num(s, "$.price")
     predicted = num(ref, "$.predicted_price")
     kc = V.at(ref, "$.keychain_price")
-    keychain_usd = F.when(V.is_object(ref), F.when(V.absent(kc), F.lit(0.0)).otherwise(num(ref, "$.keychain_price")) / 100)
+    keychain_usd = F.when(V.is_object(ref) & ~V.is_empty_object(ref), F.when(V.absent(kc), F.lit(0.0)).otherwise(num(ref, "$.keychain_price")) / 100)
     seed = V.at(item, "$.paint_seed")
 
     def count(field):
@@ -246,7 +246,7 @@ def drift_counts(parsed: DataFrame) -> DataFrame:
         # Closure per field: Spark reads a two-argument lambda as (element, index).
         def pred(s):
             if parent is None:
-                return V.is_object(s) & V.absent(V.at(s, f"$.{field}"))
+                return V.absent(V.at(s, f"$.{field}"))  # a sale that is no object lacks every key
             return V.is_object(V.at(s, f"$.{parent}")) & V.absent(V.at(s, f"$.{parent}.{field}"))
         return pred
 
