@@ -176,6 +176,17 @@ def learn_formats(docs: DataFrame, labelled_values: int = LABELLED_VALUES) -> Fo
     return FormatAutomaton(values, seen / seen.sum())
 
 
+def _apart(runs: Iterator[re.Match], spans: list[tuple[int, int, str]]) -> Iterator[re.Match]:
+    """The runs that touch none of the spans; both are sorted by start."""
+    at, end = 0, 0  # spans before ``at`` begin before the run's end, and ``end`` is where the last of them ends
+    for run in runs:
+        while at < len(spans) and spans[at][0] < run.end():
+            end = max(end, spans[at][1])
+            at += 1
+        if end <= run.start():
+            yield run
+
+
 def _scan(automaton: FormatAutomaton | None, min_gain: float):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -184,9 +195,7 @@ def _scan(automaton: FormatAutomaton | None, min_gain: float):
                 spans = base_spans(text or "")
                 found.append(spans)
                 if automaton is not None:
-                    taken = [(a, b) for a, b, _ in spans]
-                    runs += [(row, m.start(), m.end(), m[0]) for m in LONG_RUN.finditer(text or "")
-                             if not any(a < m.end() and m.start() < b for a, b in taken)]
+                    runs += [(row, m.start(), m.end(), m[0]) for m in _apart(LONG_RUN.finditer(text or ""), spans)]
             if runs:
                 for (row, a, b, _), gain in zip(runs, automaton.score([r[3] for r in runs])):
                     if gain >= min_gain:

@@ -7,7 +7,9 @@ between documents survive.  Digits become digits, letters letters of the same
 script and case, vowels vowels; a given name becomes one of the same gender.
 Two values never share a surrogate and no surrogate is itself a detected
 value: each round of draws is checked across all documents, and values that
-clash draw again.
+clash draw again.  After a few draws surrogates get longer than their values,
+so short forms that are all taken (such as names of two letters) don't end the
+supply.
 
 Everything is expressed in built-in column functions.  Defined cases: a null
 text stays null; a document without detected values keeps its text unchanged;
@@ -23,7 +25,8 @@ from premia.session import stage
 
 FEMALE_TITLES, MALE_TITLES = r"Mrs|Ms|Miss|Frau|Mme|Sra|Г-жа", r"Mr|Herr|M|Sr|Г-н"
 PATTERNS = {
-    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    # Of the greatest lengths that addresses can have, so long runs of such characters cost linear time.
+    "email": r"[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}+(?:\.[A-Za-z0-9-]{1,63}+){1,126}+",
     "ip": r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])",
     "phone": r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[ .-]?[0-9]{2,4}){2,4}|\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}"
              r"|(?<![0-9-])[0-9]{3}-[0-9]{3}-[0-9]{4}(?![0-9-])",
@@ -39,32 +42,39 @@ GIVEN = {
     ("cyrillic", True): "Анна Вера Галина Дарья Елена Ирина Мария Нина Ольга Софья".split(),
     ("cyrillic", False): "Антон Борис Виктор Глеб Иван Лев Максим Олег Павел Роман".split(),
 }
-LETTERS = ["aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "аеиоу", "бвгдзклмнпрстфх",
-           "АЕИОУ", "БВГДЗКЛМНПРСТФХ", "áéíóúàèùâêôäöü", "0123456789"]
+LETTERS = ["aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ",
+           "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщъь", "АЕИОУЫЭЮЯ", "БВГДЖЗЙКЛМНПРСТФХЦЧШЩЪЬ",
+           "αεηιουωάέήίόύώ", "βγδζθκλμνξπρσςτφχψ", "ΑΕΗΙΟΥΩΆΈΉΊΌΎΏ", "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ", "áéíóúàèùâêôäöü", "0123456789"]
+LATIN = LETTERS[1], LETTERS[3]  # what letters of no list above become, small and capital
+MATCHING_LENGTH = 3             # draws before surrogates get longer
 
 
 def _draw(seed: Column, at: Column, size: int) -> Column:
     return F.pmod(F.xxhash64(seed, at), F.lit(size)).cast("int")
 
 
-def _same_form(value: Column, seed: Column) -> Column:
-    """Every letter and digit replaced by a drawn one of its kind; all else stays."""
+def _same_form(value: Column, seed: Column, extra: int) -> Column:
+    """Every letter and digit replaced by a drawn one of its kind, with ``extra`` more at the end; all else stays."""
+    value = F.translate(F.concat(value, F.repeat(F.substring(value, -1, 1), F.lit(extra))), "ёЁ", "еЕ")
+
     def letter(c: Column, i: Column) -> Column:
-        out = c
+        drawn = lambda kind: F.substring(F.lit(kind), _draw(seed, i, len(kind)) + 1, F.lit(1))
+        small, capital = map(drawn, LATIN)
+        out = F.when(c.rlike(r"\p{Lu}"), capital).when(c.rlike(r"\p{L}"), small).otherwise(c)
         for kind in LETTERS:
-            out = F.when(F.lit(kind).contains(c), F.substring(F.lit(kind), _draw(seed, i, len(kind)) + 1, F.lit(1))).otherwise(out)
+            out = F.when(F.lit(kind).contains(c), drawn(kind)).otherwise(out)
         return out
     return F.array_join(F.transform(F.split(value, ""), letter), "")
 
 
-def _person(value: Column, seed: Column) -> Column:
+def _person(value: Column, seed: Column, extra: int) -> Column:
     """Form of address kept; with two names the first is one of the same gender and script."""
     parts = F.split(value, " ")
     given = F.get(parts, F.lit(1))
     for (script, female), names in GIVEN.items():
         fits = value.rlike("[А-я]" if script == "cyrillic" else "[A-Za-z]") & (value.rlike(f"^(?:{FEMALE_TITLES})\\b") == F.lit(female))
         given = F.when(fits, F.get(F.array(*map(F.lit, names)), _draw(seed, F.lit(-1), len(names)))).otherwise(given)
-    family = _same_form(F.get(parts, F.size(parts) - 1), seed)
+    family = _same_form(F.get(parts, F.size(parts) - 1), seed, extra)
     return F.when(F.size(parts) > 2, F.concat_ws(" ", F.get(parts, F.lit(0)), given, family)).otherwise(
         F.concat_ws(" ", F.get(parts, F.lit(0)), family))
 
@@ -72,13 +82,14 @@ def _person(value: Column, seed: Column) -> Column:
 def surrogate(kind: Column, value: Column, key: str, attempt: int) -> Column:
     """The surrogate that ``key`` draws for a value at the given attempt."""
     seed = F.sha2(F.concat_ws("\x00", F.lit(key), kind, value, F.lit(str(attempt))), 256)
+    extra = max(0, attempt + 1 - MATCHING_LENGTH)
     octets = F.array_join(F.transform(F.array(*map(F.lit, range(4))), lambda i: (_draw(seed, i, 254) + 1).cast("string")), ".")
     fixed = F.regexp_extract(value, r"^\+[0-9]{1,3}|^", 0)            # country code
     domain = F.regexp_extract(value, r"\.[A-Za-z0-9-]+$", 0)          # top-level domain
-    return (F.when(kind == "email", F.concat(_same_form(F.regexp_replace(value, r"\.[A-Za-z0-9-]+$", ""), seed), domain))
-            .when(kind == "ip", octets).when(kind == "name", _person(value, seed))
-            .when(kind == "phone", F.concat(fixed, _same_form(F.regexp_replace(value, r"^\+[0-9]{1,3}", ""), seed)))
-            .otherwise(_same_form(value, seed)))
+    return (F.when(kind == "email", F.concat(_same_form(F.regexp_replace(value, r"\.[A-Za-z0-9-]+$", ""), seed, extra), domain))
+            .when(kind == "ip", octets).when(kind == "name", _person(value, seed, extra))
+            .when(kind == "phone", F.concat(fixed, _same_form(F.regexp_replace(value, r"^\+[0-9]{1,3}", ""), seed, extra)))
+            .otherwise(_same_form(value, seed, extra)))
 
 
 def _kind(value: Column) -> Column:

@@ -36,3 +36,19 @@ def test_clashing_draws_are_repeated(spark):
     values = spark.createDataFrame([(f"{a}{b}@x.de",) for a in "aeiou" for b in "aeio"], "value string")
     rows = surrogates.draw_surrogates(values, "key").collect()  # most draws clash among so few values
     assert len({r.value for r in rows}) == len({r.surrogate for r in rows}) == 20
+
+
+def test_short_names_that_are_all_taken_get_longer_surrogates(spark):
+    names = [f"Mr {a}{b}" for a in "BCDFGHJKLMNPQRSTVWXYZ" for b in "aeiou"]  # every name of this form
+    others = ["Mr Παππάς", "Mr Łł", "Г-н Юрий"]
+    values = spark.createDataFrame([(v,) for v in names + others], "value string")
+    rows = {r.value: r.surrogate for r in surrogates.draw_surrogates(values, "key").collect()}
+    assert len(rows) == len(set(rows.values())) == 108 and not set(rows) & set(rows.values())
+    assert all(re.fullmatch("Mr [A-Z][a-z]{2,}", rows[n]) for n in names)
+    assert re.fullmatch("Mr [Α-ΡΣ-ΩΆ-Ώ][ά-ώ]{5,}", rows["Mr Παππάς"]) and re.fullmatch("Г-н [А-ЯЁ][а-яё]{3,}", rows["Г-н Юрий"])
+
+
+def test_long_runs_take_linear_time(docs):
+    texts = ["x" * 2_000_000, "a@b" + ".c" * 200_000]
+    rows = surrogates.replace_personal_data(docs(texts), "key").orderBy("doc_id").collect()
+    assert rows[0].text == texts[0] and rows[1].n_replaced == 1 and len(rows[1].text) == len(texts[1])
