@@ -20,3 +20,15 @@ def test_copies_and_reparameterised_questions_are_found(spark, docs, prose):
     assert left.columns == table.columns and left.count() == len(texts) + len(ODD_TEXTS) - 4
     assert dc.decontaminate(docs([]), benchmark).count() == 0
     assert dc.decontaminate(table, benchmark.limit(0)).count() == table.count()
+
+
+def test_copies_in_other_case_and_values_of_several_words_are_found(spark, docs, prose):
+    question = "How many of the 1,250 people who live near New York would take the early train to work each day?"
+    names = "Anna Berg met Carl Dahl and Emil Falk near Graz before Hugo Iven left Jena for Kiel"
+    accents = "über den Wolken muss die Freiheit wohl grenzenlos sein sagte Änne Öhm aus Überlingen gestern"
+    benchmark = spark.createDataFrame([(1, question), (2, names), (3, accents)], "item_id long, text string")
+    texts = [question.upper(), names.lower(), accents.upper(), prose(20, 1) + " " + names + " " + prose(20, 2),
+             question.replace("1,250", "340").replace("New York", "Paris"),
+             question.replace("1,250", "12,000,000").replace("New York", "St. Louis"), prose(300, 3)]
+    rows = {r.doc_id: r for r in dc.contaminated_documents(docs(texts), benchmark).collect()}
+    assert {d: r.item_ids for d, r in rows.items()} == {0: [1], 1: [2], 2: [3], 3: [2], 4: [1], 5: [1]}
