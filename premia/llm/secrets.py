@@ -6,9 +6,13 @@ classes is built, and its states are merged wherever the counts of their
 continuations are statistically compatible, which leaves a small probabilistic
 automaton of the credentials' formats.  Every long run of credential
 characters in every text is then scored: how much likelier is it under the
-automaton than under the classes of ordinary text?  Runs above a threshold are
-reported as kind ``format``, so a key is found where no telling word stands
-before it.
+automaton than as ordinary text?  Runs above a threshold are reported as kind
+``format``, so a key is found where no telling word stands before it.
+
+Ordinary text has two descriptions, and the likelier one counts.  One is how
+often each character class stands in all runs outside the fixed patterns.  The
+other is which class follows which in runs whose words and numbers are apart,
+such as book numbers, dates and paths, where a digit mostly follows a digit.
 
 The spans of the fixed patterns are always kept; a learned span is only added
 where it touches none of them.  Defined cases: null texts count as empty; with
@@ -34,7 +38,8 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
                     re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX_16 = re.compile(r"[0-9a-f]{16,}")
-LONG_RUN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+LONG_RUN = re.compile(r"[A-Za-z0-9+/_=-]{12,}")
+MIXED = re.compile(r"[A-Za-z][0-9]|[0-9][A-Za-z]")
 
 LABELLED_VALUES = 2000     # distinct labelled values that the automaton is built from
 MERGE_CONFIDENCE = 0.05
@@ -64,8 +69,9 @@ def classes(value: str) -> np.ndarray:
 class FormatAutomaton:
     """A probabilistic automaton over character classes, learned by merging prefix-tree states."""
 
-    def __init__(self, values: list[str], ordinary: np.ndarray):
-        self.ordinary = np.log(ordinary)  # log probability of each class, and of the end, in ordinary runs
+    def __init__(self, values: list[str], ordinary: np.ndarray, following: np.ndarray):
+        self.ordinary = np.log(ordinary)    # log probability of each class, and of the end, in ordinary runs
+        self.following = np.log(following)  # the same after each class, and (last row) at the start
         self._learn([classes(v).tolist() for v in values])
 
     def _learn(self, values: list[list[int]]) -> None:
@@ -124,11 +130,11 @@ class FormatAutomaton:
 
         index = {s: i for i, s in enumerate(kept)}
         self.next = np.zeros((len(kept), END + 1), np.int32)
-        self.gain = np.zeros((len(kept), END + 1))
+        self.likelihood = np.zeros((len(kept), END + 1))
         for s, i in index.items():
             total = arrive[s] + 0.01 * (END + 1)
             for c in range(END + 1):
-                self.gain[i, c] = math.log((leave[s][c] + 0.01) / total) - self.ordinary[c]
+                self.likelihood[i, c] = math.log((leave[s][c] + 0.01) / total)
                 self.next[i, c] = index.get(step[s].get(c, 0), 0)
 
     def score(self, runs: list[str]) -> np.ndarray:
@@ -141,25 +147,35 @@ class FormatAutomaton:
         for i in range(int(sorted_length[0])):
             n = int(np.searchsorted(-sorted_length, -i, "left"))  # runs longer than i
             c = flat[first[:n] + i]
-            gain[:n] += self.gain[state[:n], c]
+            gain[:n] += self.likelihood[state[:n], c]
             state[:n] = self.next[state[:n], c]
         out = np.empty(len(runs))
-        out[order] = (gain + self.gain[state, END]) / (sorted_length + 1)
-        return out
+        out[order] = gain + self.likelihood[state, END]
+        start, last = np.cumsum(length) - length, np.cumsum(length) - 1
+        before = np.append(END, flat[:-1])
+        before[start] = END
+        single = np.add.reduceat(self.ordinary[flat], start) + self.ordinary[END]
+        paired = np.add.reduceat(self.following[before, flat], start) + self.following[flat[last], END]
+        return (out - np.maximum(single, paired)) / (length + 1)
 
 
 def _labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Labelled values, and how often each character class stands in ordinary long runs."""
+    """Labelled values, and how often classes stand in ordinary long runs, and after which class."""
     for batch in batches:
-        values, seen = set(), np.zeros(END + 1, np.int64)
+        values, seen = set(), np.zeros((END + 2, END + 1), np.int64)
         for text in batch.column(0).to_pylist():
             if not text:
                 continue
-            values.update(m[2][:200] for m in ASSIGN.finditer(text) if len(m[2]) >= 12)
-            runs = [r for r in LONG_RUN.findall(text) if r.isalpha()]
-            seen[:END] += np.bincount(classes("".join(runs)), minlength=END)
-            seen[END] += len(runs)
-        yield pa.RecordBatch.from_arrays([pa.array([*values, None]), pa.array([None] * len(values) + [seen.tolist()],
+            values.update(m[2] for m in ASSIGN.finditer(text) if len(m[2]) >= 12)
+            runs = [m[0] for m in _apart(LONG_RUN.finditer(text), base_spans(text))]
+            seen[0, :END] += np.bincount(classes("".join(runs)), minlength=END)
+            seen[0, END] += len(runs)
+            apart = [r for r in runs if not MIXED.search(r)]
+            if apart:
+                flat = classes("\n".join(["", *apart, ""])).astype(np.int64)
+                flat[flat == END - 1] = END  # the line ends; runs hold no other character of that class
+                seen[1:] += np.bincount(flat[:-1] * (END + 1) + flat[1:], minlength=(END + 1) ** 2).reshape(END + 1, END + 1)
+        yield pa.RecordBatch.from_arrays([pa.array([*values, None]), pa.array([None] * len(values) + [seen.reshape(-1).tolist()],
                                                                              pa.list_(pa.int64()))], ["value", "seen"])
 
 
@@ -171,9 +187,10 @@ def learn_formats(docs: DataFrame, labelled_values: int = LABELLED_VALUES) -> Fo
               .orderBy(F.xxhash64("value"), "value").limit(labelled_values).collect()]
     if not values:
         return None
-    sums = found.filter("seen is not null").select([F.sum(F.col("seen")[i]) for i in range(END + 1)]).first()
-    seen = np.array(sums, float) + np.append(CLASS_SIZES, 1)  # every character is possible
-    return FormatAutomaton(values, seen / seen.sum())
+    sums = found.filter("seen is not null").select([F.sum(F.col("seen")[i]) for i in range((END + 2) * (END + 1))]).first()
+    seen = np.array(sums, float).reshape(END + 2, END + 1) + np.append(CLASS_SIZES, 1)  # every character is possible
+    seen /= seen.sum(axis=1, keepdims=True)
+    return FormatAutomaton(values, seen[0], seen[1:])
 
 
 def _apart(runs: Iterator[re.Match], spans: list[tuple[int, int, str]]) -> Iterator[re.Match]:
