@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from premia.llm import words as w
+from premia.llm.rows import keyed_by_row, with_row_key
 
 WINDOW = 13
 SHORTEST = 8
@@ -176,5 +177,6 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents without those that hold benchmark text."""
-    found = contaminated_documents(docs, benchmark).select("doc_id")
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    rows = with_row_key(docs)
+    found = contaminated_documents(keyed_by_row(rows), benchmark).select(F.col("doc_id").alias("row_key"))
+    return rows.join(found, "row_key", "left_anti").select(*docs.columns)

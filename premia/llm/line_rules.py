@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from premia.llm.rows import keyed_by_row, with_row_key
 from premia.session import stage
 
 MIN_WORDS = 50
@@ -114,14 +115,16 @@ def judge_documents(docs: DataFrame) -> DataFrame:
 
 def clean_documents(docs: DataFrame) -> DataFrame:
     """The documents that pass, in the columns of ``docs``, without the lines that their host repeats."""
-    removed = stage(removed_lines(docs), "removed-lines")
+    rows = with_row_key(docs)
+    keyed = keyed_by_row(rows)
+    removed = stage(removed_lines(keyed), "removed-lines")
     # Written out, as a filter on the verdict would otherwise move below the measures and repeat them.
-    judged = stage(_with_verdict(text_measures(docs), removed.drop("gone")), "judged-documents")
+    judged = stage(_with_verdict(text_measures(keyed), removed.drop("gone")), "judged-documents")
     passed = judged.filter("kept").select("doc_id").join(removed.select("doc_id", "gone"), "doc_id", "left")
     lines = F.filter(F.split("text", "\n"),
                      lambda x: ~F.array_contains("gone", F.xxhash64(_plain(x))))
     text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n"))
-    out = docs.join(passed, "doc_id").withColumn("text", text)
+    out = rows.join(passed.withColumnRenamed("doc_id", "row_key"), "row_key").withColumn("text", text)
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return out.select(*docs.columns)

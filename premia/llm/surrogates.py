@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from premia.llm.rows import with_row_key
 from premia.session import stage
 
 FEMALE_TITLES, MALE_TITLES = r"Mrs|Ms|Miss|Frau|Mme|Sra|Г-жа", r"Mr|Herr|M|Sr|Г-н"
@@ -117,16 +118,17 @@ def draw_surrogates(values: DataFrame, key: str) -> DataFrame:
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with surrogates in ``text``, and ``n_replaced``, how many values each document had."""
-    found = stage(docs.select("doc_id", F.expr(f"regexp_extract_all(text, r'{ANY}', 0)").alias("values"))
+    rows = with_row_key(docs)
+    found = stage(rows.select("row_key", F.expr(f"regexp_extract_all(text, r'{ANY}', 0)").alias("values"))
                   .filter(F.size("values") > 0), "personal-data")
-    each = found.select("doc_id", F.explode(F.array_distinct("values")).alias("value"))
-    names = each.join(draw_surrogates(each, key), "value").groupBy("doc_id").agg(
+    each = found.select("row_key", F.explode(F.array_distinct("values")).alias("value"))
+    names = each.join(draw_surrogates(each, key), "value").groupBy("row_key").agg(
         F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("_names"))
-    names = found.withColumnRenamed("values", "_values").join(names, "doc_id")
+    names = found.withColumnRenamed("values", "_values").join(names, "row_key")
     between = F.split("text", ANY)
     text = F.array_join(F.transform(between, lambda x, i: F.concat(
         x, F.coalesce(F.element_at("_names", F.get("_values", i)), F.lit("")))), "")
-    return (docs.join(names, "doc_id", "left")
+    return (rows.join(names, "row_key", "left")
             .withColumn("text", F.when(F.col("_values").isNotNull(), text).otherwise(F.col("text")))
             .withColumn("n_replaced", F.greatest(F.size(F.coalesce("_values", F.array())), F.lit(0)).cast("bigint"))
             .select(*docs.columns, "n_replaced"))
