@@ -463,7 +463,6 @@ def learning_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 TUNING_TRIALS = 40
-TUNING_ROUNDS = 10
 
 
 def tune_boosted_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -471,7 +470,7 @@ def tune_boosted_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
     data = training_data(spark, tables_dir)
     rows = []
     for target in ("target_b", "target_c"):
-        for r in training.tune(data, target, TUNING_TRIALS, TUNING_ROUNDS):
+        for r in training.tune(data, target, TUNING_TRIALS, TREE_ROUNDS, MOST_TREE_ROUNDS):
             rows.append((r["target"], r["trial"], {k: float(v) for k, v in r["params"].items()},
                          r["rounds"], r["val_rmse"], r["best"]))
     return _metrics_frame(spark, rows, "target string, trial int, params map<string,double>, rounds int, "
@@ -514,7 +513,7 @@ def train_and_compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     data = training_data(spark, tables_dir)
     best = {}
     for target in ("target_b", "target_c"):
-        trials = training.tune(data, target, TUNING_TRIALS, TUNING_ROUNDS)
+        trials = training.tune(data, target, TUNING_TRIALS, TREE_ROUNDS, MOST_TREE_ROUNDS)
         best[target] = next(r["params"] for r in trials if r["best"])
     return _leaderboard(spark, data, best["target_b"], best["target_c"])
 

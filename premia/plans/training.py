@@ -216,19 +216,20 @@ def sample_params(trials: int, seed: int = 42) -> list[dict]:
     return out
 
 
-def tune(data: TrainingData, target: str, trials: int = 40, rounds: int = 10, parallelism: int = 8,
-         seed: int = 42) -> list[dict]:
+def tune(data: TrainingData, target: str, trials: int = 40, rounds: int = 100, most_rounds: int = 2000,
+         parallelism: int = 8, seed: int = 42) -> list[dict]:
     """Fit one model per sampled setting on the fit rows and score it on the validation rows.
 
-    Trials run as concurrent Spark jobs; test rows are never read.
+    Each trial stops as the final models do, so small learning rates get the
+    rounds they need.  Trials run as concurrent Spark jobs; test rows are never read.
     """
     settings = sample_params(trials, seed)
     inputs = tree_inputs(data, target)
 
     def run(i_p):
         i, p = i_p
-        f = fit_trees(data, target, rounds=rounds, params=p, patience=rounds + 1, inputs=inputs,
-                      train_curve=False)
+        f = fit_trees(data, target, rounds=rounds, params=p, inputs=inputs, train_curve=False,
+                      most_rounds=most_rounds)
         return {"target": target, "trial": i + 1, "params": p, "rounds": f.best_round,
                 "val_rmse": f.val_rmse[f.best_round - 1]}
 
