@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from premia.llm import (bpe, decontamination, language_model, licences, line_rules, near_duplicates, quality_model,
-                        repeated_passages, secrets, surrogates)
+from premia.llm import (bpe, conversation_trie, decontamination, language_model, licences, line_rules, near_duplicates,
+                        periodic_runs, quality_model, repeated_passages, secrets, surrogates, vector_duplicates)
 from premia.sources.tables import read_table
 
 
@@ -58,3 +58,18 @@ def passage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def licence_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licences named or granted in every document."""
     return licences.licence_report(read_table(spark, tables_dir, "documents"))
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The similar vectors of every vector in the table ``embeddings`` and its component."""
+    return vector_duplicates.duplicate_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def conversation_prefixes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The prefix trie of the table ``conversations``."""
+    return conversation_trie.prefix_trie(read_table(spark, tables_dir, "conversations"))
+
+
+def text_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loops in every document: the number of runs, the longest lasting one and digests."""
+    return periodic_runs.run_report(read_table(spark, tables_dir, "documents"))
