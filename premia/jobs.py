@@ -423,13 +423,9 @@ def additive_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _metrics_frame(spark, rows, "term string, coefficient double, rmse_log double, mdape double")
 
 
-# Boosting starts with this many rounds and goes on until 50 bring no gain on the validation rows.
-TREE_ROUNDS, MOST_TREE_ROUNDS = 100, 2000
-
-
 def _boosted(spark: SparkSession, tables_dir: str, target: str) -> DataFrame:
     data = training_data(spark, tables_dir)
-    fit = training.fit_trees(data, target, rounds=TREE_ROUNDS, most_rounds=MOST_TREE_ROUNDS, refit=True)
+    fit = training.fit_trees(data, target)
     return training.tree_predictions(fit, data.test)
 
 
@@ -445,7 +441,7 @@ def boosted_trees_c(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Model B's inputs ranked by the trees' own importance, summing to 100."""
-    fit = training.fit_trees(training_data(spark, tables_dir), "target_b", rounds=TREE_ROUNDS, most_rounds=MOST_TREE_ROUNDS, refit=True)
+    fit = training.fit_trees(training_data(spark, tables_dir), "target_b")
     ranked = sorted(training.feature_importance(fit), key=lambda r: (-r[1], r[0]))
     return _metrics_frame(spark, [(n, v, i + 1) for i, (n, v) in enumerate(ranked)],
                           "feature string, importance double, rank int")
@@ -456,7 +452,7 @@ def learning_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     data = training_data(spark, tables_dir)
     rows = []
     for target in ("target_b", "target_c"):
-        fit = training.fit_trees(data, target, rounds=TREE_ROUNDS, most_rounds=MOST_TREE_ROUNDS)
+        fit = training.fit_trees(data, target)
         for r, (tr, va) in enumerate(zip(fit.train_rmse, fit.val_rmse), start=1):
             rows.append((target, r, tr, va, r == fit.best_round))
     return _metrics_frame(spark, rows, "target string, round int, train_rmse double, val_rmse double, best boolean")
@@ -467,12 +463,8 @@ TUNING_TRIALS = 40
 
 def tune_boosted_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forty seeded trials per target, scored on the validation rows only."""
-    data = training_data(spark, tables_dir)
-    rows = []
-    for target in ("target_b", "target_c"):
-        for r in training.tune(data, target, TUNING_TRIALS, TREE_ROUNDS, MOST_TREE_ROUNDS):
-            rows.append((r["target"], r["trial"], {k: float(v) for k, v in r["params"].items()},
-                         r["rounds"], r["val_rmse"], r["best"]))
+    trials = training.tune(training_data(spark, tables_dir), ("target_b", "target_c"), TUNING_TRIALS)
+    rows = [(r["target"], r["trial"], r["params"], r["rounds"], r["val_rmse"], r["best"]) for r in trials]
     return _metrics_frame(spark, rows, "target string, trial int, params map<string,double>, rounds int, "
                                        "val_rmse double, best boolean")
 
@@ -483,7 +475,7 @@ def _leaderboard(spark: SparkSession, data: training.TrainingData, params_b=None
     base = training.trivial_baseline(data)
     scored = {}
     for name, target, params in (("boosted_b", "target_b", params_b), ("boosted_c", "target_c", params_c)):
-        fit = training.fit_trees(data, target, rounds=TREE_ROUNDS, params=params, most_rounds=MOST_TREE_ROUNDS, refit=True)
+        fit = training.fit_trees(data, target, params=params)
         preds = training.tree_predictions(fit, data.test)
         scored[name] = models.error_metrics(preds)
     a_choice = "ridge_a" if ridge_m["rmse_log"] <= additive_m["rmse_log"] else "additive_a"
@@ -511,10 +503,8 @@ def model_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
 def train_and_compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole training job: split, tune both tree models, fit all candidates, compare on test."""
     data = training_data(spark, tables_dir)
-    best = {}
-    for target in ("target_b", "target_c"):
-        trials = training.tune(data, target, TUNING_TRIALS, TREE_ROUNDS, MOST_TREE_ROUNDS)
-        best[target] = next(r["params"] for r in trials if r["best"])
+    trials = training.tune(data, ("target_b", "target_c"), TUNING_TRIALS)
+    best = {r["target"]: r["params"] for r in trials if r["best"]}
     return _leaderboard(spark, data, best["target_b"], best["target_c"])
 
 

@@ -3,7 +3,7 @@
 Linear and additive models are fitted from sufficient statistics: the Gram
 matrix ``X'X`` and ``X'y`` are aggregated on Spark (partial sums per
 partition, combined by a shuffle of a few thousand cells), and only that
-small system is solved on the driver.  Boosted trees use Spark ML.  Scores
+small system is solved on the driver.  Scores
 are Spark aggregations; the median error is an exact order statistic.
 """
 
@@ -274,38 +274,3 @@ def additive_prediction(model: dict) -> Column:
         expr = expr + F.when(numeric(c) == 1, F.lit(coefs[pos[f"f({c})[1]"]])) \
                        .when(numeric(c) == 0, F.lit(coefs[pos[f"f({c})[0]"]])).otherwise(F.lit(0.0))
     return expr
-
-
-# ---------------------------------------------------------------- boosted trees (Models B, C)
-
-def tree_pipeline_stages(fit_rows: DataFrame):
-    """Index the categoricals (unseen values kept) and assemble the inputs."""
-    from pyspark.ml.feature import StringIndexer, VectorAssembler
-
-    indexer = StringIndexer(inputCols=[f"{c}_s" for c in CATEGORICAL_INPUTS],
-                            outputCols=[f"{c}_i" for c in CATEGORICAL_INPUTS], handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=[*NUMERIC_INPUTS, *[f"{c}_i" for c in CATEGORICAL_INPUTS]],
-                                outputCol="features")
-    return indexer, assembler
-
-
-def with_tree_inputs(df: DataFrame) -> DataFrame:
-    """Numeric inputs as double and categoricals as text, ready for indexing."""
-    cols = [numeric(c).alias(c) for c in NUMERIC_INPUTS]
-    cols += [F.col(c).cast("string").alias(f"{c}_s") for c in CATEGORICAL_INPUTS]
-    keep = [c for c in df.columns if c not in NUMERIC_INPUTS]
-    return df.select(*keep, *cols)
-
-
-def rounds_by_patience(val_losses: list[float], patience: int = 50) -> int:
-    """1-based best round under early stopping: stop after ``patience`` rounds without gain."""
-    best, best_round = math.inf, 0
-    for r, loss in enumerate(val_losses, start=1):
-        if loss < best:
-            best, best_round = loss, r
-        elif r - best_round >= patience:
-            break
-    return best_round
-
-
-FEATURE_NAMES = (*NUMERIC_INPUTS, *CATEGORICAL_INPUTS)

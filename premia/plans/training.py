@@ -8,14 +8,20 @@ the deduplication.
 from __future__ import annotations
 
 import math
+import pickle
 import random
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, field
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from premia import session as ss
+from premia.operators import boosting as B
 from premia.operators import models as M
 from premia.operators import split as splits
 from premia.operators.dedup import SALE_KEY
@@ -79,166 +85,186 @@ def additive(data: TrainingData, target: str = "target_b") -> tuple[dict, dict]:
 
 # ---------------------------------------------------------------- boosted trees
 
-DEFAULT_TREE_PARAMS = {"stepSize": 0.15, "maxDepth": 5.0, "minInstancesPerNode": 1.0, "subsamplingRate": 1.0}
+DEFAULT_TREE_PARAMS = {"learning_rate": 0.1, "depth": 5.0, "l2": 3.0, "random_strength": 1.0, "bagging_temperature": 0.5}
+
+# One task fits one ensemble on a random block of this many training rows, and the prediction
+# is the mean over at most so many ensembles.  Beyond their product the rows are a sample.
+BLOCK_ROWS, MOST_BLOCKS = 200_000, 8
+TUNING_ROWS = 100_000  # training rows that each tuning trial is fitted and scored on, at most
 
 
 @dataclass
-class TreeFit:
-    target: str
-    model: object          # PipelineModel: indexer, assembler, trees
-    rounds: int            # boosting rounds fitted
-    best_round: int        # best validation round under the patience rule
-    train_rmse: list
-    val_rmse: list
-    params: dict
+class TreeInputs:
+    """Names of the model's inputs: numbers (or flags) and categories."""
+    numeric: tuple = M.NUMERIC_INPUTS
+    categorical: tuple = M.CATEGORICAL_INPUTS
+
+    @property
+    def names(self) -> list[str]:
+        return [*self.numeric, *self.categorical]
 
+    def columns(self) -> list:
+        return ([M.numeric(c).alias(f"in_{c}") for c in self.numeric]
+                + [F.col(c).cast("string").alias(f"in_{c}") for c in self.categorical])
 
-def _tree_frame(df: DataFrame, target: str) -> DataFrame:
-    return M.with_tree_inputs(df).withColumn("label", F.col(target).cast("double"))
+    def binning(self, fit_rows: DataFrame, target: str) -> B.Binning:
+        rows = fit_rows.select(F.col(target).cast("double").alias("label"), *self.columns())
+        return B.learn_binning(rows, tuple(f"in_{c}" for c in self.numeric),
+                               tuple(f"in_{c}" for c in self.categorical), "label")
 
 
 @dataclass
-class TreeInputs:
-    """Category indexing fitted on the fit rows, and the assembled fit and validation vectors."""
-    prep: object           # PipelineModel: indexer and assembler
-    fit_vec: DataFrame
-    val_vec: DataFrame
-    max_bins: int
+class TreeFit:
+    target: str
+    inputs: TreeInputs
+    binning: B.Binning
+    ensembles: list
+    params: dict
+    best_round: int = 0    # the round with the lowest validation error; later trees are not used
+    train_rmse: list = field(default_factory=list)
+    val_rmse: list = field(default_factory=list)
+
+
+def _training_blocks(data: TrainingData, target: str, inputs: TreeInputs, rows: int) -> tuple[DataFrame, int]:
+    """Training rows with their ``block``, dealt at random into blocks of about ``rows``; the number of blocks."""
+    train = data.train
+    n_blocks = max(1, -(-train.count() // rows))
+    block = F.pmod(F.xxhash64(*SALE_KEY), F.lit(n_blocks)).cast("int")
+    return train.select(block.alias("block"), (F.col("role") == "val").alias("is_val"),
+                        F.col(target).cast("double").alias("label"), *inputs.columns()), n_blocks
+
+
+def _fit_and_steering(codes: np.ndarray, label: np.ndarray, is_val: np.ndarray) -> tuple:
+    """Fit and validation rows; where one of them is missing, all rows do its work."""
+    fit, val = (~is_val, is_val) if is_val.any() and not is_val.all() else (np.ones(len(label), bool),) * 2
+    return codes[fit], label[fit], codes[val], label[val]
+
+
+def fit_trees(data: TrainingData, target: str, params: dict | None = None, patience: int = 50, most_rounds: int = 2000,
+              inputs: TreeInputs | None = None, seed: int = 7) -> TreeFit:
+    """Boosted trees (squared loss) on the fit rows, until ``patience`` rounds bring no gain on the validation rows."""
+    inputs, p = inputs or TreeInputs(), {**DEFAULT_TREE_PARAMS, **(params or {})}
+    binning = inputs.binning(data.fit, target)
+    rows, _ = _training_blocks(data, target, inputs, BLOCK_ROWS)
+
+    def fit_block(block: pd.DataFrame) -> pd.DataFrame:
+        parts = _fit_and_steering(binning.codes(block), block["label"].to_numpy(), block["is_val"].to_numpy(bool))
+        model, _ = B.fit_ensemble(*parts, p, patience, most_rounds, seed)
+        return pd.DataFrame({"block": block["block"].iloc[:1], "model": [pickle.dumps(model)]})
+
+    models = (rows.filter(F.col("block") < MOST_BLOCKS).groupBy("block")
+              .applyInPandas(fit_block, "block int, model binary").orderBy("block").collect())
+    fit = TreeFit(target, inputs, binning, [pickle.loads(r["model"]) for r in models], p)
+    if not fit.ensembles:
+        raise ValueError("no training rows")
+    errors = round_errors(fit, data.train)
+    fit.train_rmse = errors.get("fit") or errors["val"]
+    fit.val_rmse = errors.get("val") or errors["fit"]
+    fit.best_round = int(np.argmin(fit.val_rmse)) + 1
+    return fit
+
+
+def round_errors(fit: TreeFit, rows: DataFrame) -> dict[str, list[float]]:
+    """RMSE on the rows of each role after every round, summed on Spark."""
+    n_rounds = max(len(m.values) for m in fit.ensembles)
+
+    def squares(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = {}
+        for frame in frames:
+            for role, part in frame.groupby("role"):
+                codes, label = fit.binning.codes(part), part["label"].to_numpy()
+                steps = [m.steps(codes) for m in fit.ensembles]
+                now, total = [None] * len(steps), np.empty(n_rounds)
+                for r in range(n_rounds):  # an ensemble that stopped earlier stays as it is
+                    now = [next(s, before) for s, before in zip(steps, now)]
+                    total[r] = np.sum((label - sum(now) / len(now)) ** 2)
+                before = sums.get(role, (0, 0.0))
+                sums[role] = (before[0] + len(part), before[1] + total)
+        yield pd.DataFrame([(role, n, total) for role, (n, total) in sums.items()], columns=["role", "n", "squares"])
+
+    parts = (rows.select("role", F.col(fit.target).cast("double").alias("label"), *fit.inputs.columns())
+             .mapInPandas(squares, "role string, n long, squares array<double>"))
+    sums = (parts.select("role", "n", F.posexplode("squares").alias("round", "square")).groupBy("role", "round")
+            .agg(F.sqrt(F.sum("square") / F.sum("n")).alias("rmse")).orderBy("role", "round").collect())
+    out: dict[str, list[float]] = {}
+    for r in sums:
+        out.setdefault(r["role"], []).append(r["rmse"])
+    return out
 
-    def release(self) -> None:
-        self.fit_vec.unpersist()
-        self.val_vec.unpersist()
 
+def with_prediction(fit: TreeFit, df: DataFrame) -> DataFrame:
+    """``df`` with the model's ``prediction``; every other column passes through as it is."""
+    kept = df.columns
 
-def tree_inputs(data: TrainingData, target: str) -> TreeInputs:
-    """Index categoricals (unseen values kept) and assemble inputs once for any number of fits.
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes = fit.binning.codes(batch.select([f"in_{c}" for c in fit.inputs.names]).to_pandas())
+            values = sum(m.predict(codes, fit.best_round) for m in fit.ensembles) / len(fit.ensembles)
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(values)], [*kept, "prediction"])
 
-    The vectors are persisted (memory, spilling to disk), since every
-    boosting round and every tuning trial scans them.
-    """
-    from pyspark import StorageLevel
-    from pyspark.ml import Pipeline
-
-    fit_df = _tree_frame(data.fit, target)
-    indexer, assembler = M.tree_pipeline_stages(fit_df)
-    prep = Pipeline(stages=[indexer, assembler]).fit(fit_df)
-    n_cat = fit_df.agg(*[F.count_distinct(f"{c}_s") for c in M.CATEGORICAL_INPUTS]).first()
-    keep = ["features", "label"]
-    fit_vec = prep.transform(fit_df).select(*keep).persist(StorageLevel.MEMORY_AND_DISK)
-    val_vec = prep.transform(_tree_frame(data.val, target)).select(*keep).persist(StorageLevel.MEMORY_AND_DISK)
-    return TreeInputs(prep, fit_vec, val_vec, max(32, max(n_cat) + 2))
-
-
-def fit_trees(data: TrainingData, target: str, rounds: int = 60, params: dict | None = None,
-              patience: int = 50, seed: int = 7, refit: bool = False, inputs: TreeInputs | None = None,
-              train_curve: bool = True, most_rounds: int | None = None) -> TreeFit:
-    """Boosted trees (squared loss) on the fit rows, steered by the validation rows.
-
-    Spark has no patience setting for early stopping, so the per-round
-    validation error is read with ``evaluateEachIteration``.  As long as the
-    error still fell in the last ``patience`` rounds, twice the rounds are
-    fitted, up to ``most_rounds``.  With ``refit`` the scored model is
-    refitted to that round; otherwise the full ensemble is scored.
-    """
-    from pyspark.ml import PipelineModel
-    from pyspark.ml.regression import GBTRegressor
-
-    p = {**DEFAULT_TREE_PARAMS, **(params or {})}
-    most_rounds = most_rounds or rounds
-    own = inputs is None
-    inputs = inputs or tree_inputs(data, target)
-
-    def estimator(n_rounds):
-        return GBTRegressor(
-            featuresCol="features", labelCol="label", lossType="squared", maxIter=n_rounds,
-            stepSize=float(p["stepSize"]), maxDepth=int(p["maxDepth"]),
-            minInstancesPerNode=int(p["minInstancesPerNode"]), subsamplingRate=float(p["subsamplingRate"]),
-            maxBins=inputs.max_bins, seed=seed)
-
-    steering = inputs.fit_vec if inputs.val_vec.isEmpty() else inputs.val_vec
-    while True:
-        trees = estimator(rounds).fit(inputs.fit_vec)
-        val_rmse = [math.sqrt(v) for v in trees.evaluateEachIteration(steering, "squared")]
-        best = M.rounds_by_patience(val_rmse, patience) or rounds
-        if rounds >= most_rounds or best + patience <= rounds:
-            break
-        rounds = min(2 * rounds, most_rounds)  # the first rounds come out the same again
-    train_rmse = ([math.sqrt(v) for v in trees.evaluateEachIteration(inputs.fit_vec, "squared")]
-                  if train_curve else [])
-    if refit and best < rounds:
-        trees = estimator(best).fit(inputs.fit_vec)
-    model = PipelineModel(stages=[*inputs.prep.stages, trees])
-    if own:
-        inputs.release()
-    return TreeFit(target, model, rounds, best, train_rmse, val_rmse, p)
+    schema = StructType([*df.schema.fields, StructField("prediction", DoubleType())])
+    return df.select(*kept, *fit.inputs.columns()).mapInArrow(predict, schema)
 
 
 def tree_predictions(fit: TreeFit, df: DataFrame) -> DataFrame:
     """Sale key, label, predicted log premium and its price multiplier."""
-    out = fit.model.transform(_tree_frame(df, fit.target))
-    return out.select(*SALE_KEY, F.col("label"), F.col("prediction"),
-                      F.exp(F.col("prediction")).alias("multiplier"))
+    names = [*SALE_KEY, "label"]
+    used = [c for c in fit.inputs.names if c not in names]
+    out = with_prediction(fit, df.select(*SALE_KEY, F.col(fit.target).cast("double").alias("label"), *used))
+    return out.select(*names, "prediction", F.exp("prediction").alias("multiplier"))
 
 
 def feature_importance(fit: TreeFit) -> list[tuple[str, float]]:
-    """Importance of each model input, scaled to sum to 100."""
-    imp = fit.model.stages[-1].featureImportances.toArray()
-    total = float(imp.sum())
-    return [(name, (float(v) * 100 / total) if total else 0.0) for name, v in zip(M.FEATURE_NAMES, imp)]
+    """The squared error that splits on each input removed, scaled to sum to 100."""
+    gains = sum(m.gains for m in fit.ensembles)
+    total = float(gains.sum())
+    return [(name, float(v) * 100 / total if total else 0.0) for name, v in zip(fit.inputs.names, gains)]
 
 
 # ---------------------------------------------------------------- tuning
 
 SEARCH_SPACE = {
-    "stepSize": ("log", 0.01, 0.15),
-    "maxDepth": ("int", 4, 8),
-    "minInstancesPerNode": ("log_int", 1, 10),   # stands in for the L2 leaf penalty
-    "subsamplingRate": ("uniform", 0.5, 1.0),    # stands in for bagging temperature
+    "learning_rate": ("log", 0.01, 0.15),
+    "depth": ("int", 4, 8),
+    "l2": ("log", 1, 10),
+    "random_strength": ("log", 0.001, 5),
+    "bagging_temperature": ("uniform", 0, 1),
 }
 
 
 def sample_params(trials: int, seed: int = 42) -> list[dict]:
     """Seeded random search over ``SEARCH_SPACE``."""
     rng = random.Random(seed)
-    out = []
-    for _ in range(trials):
-        p = {}
-        for name, (kind, lo, hi) in SEARCH_SPACE.items():
-            if kind == "log":
-                p[name] = math.exp(rng.uniform(math.log(lo), math.log(hi)))
-            elif kind == "int":
-                p[name] = float(rng.randint(lo, hi))
-            elif kind == "log_int":
-                p[name] = float(round(math.exp(rng.uniform(math.log(lo), math.log(hi)))))
-            else:
-                p[name] = rng.uniform(lo, hi)
-        out.append(p)
-    return out
+    draw = {"log": lambda lo, hi: math.exp(rng.uniform(math.log(lo), math.log(hi))),
+            "int": lambda lo, hi: float(rng.randint(lo, hi)), "uniform": rng.uniform}
+    return [{name: draw[kind](lo, hi) for name, (kind, lo, hi) in SEARCH_SPACE.items()} for _ in range(trials)]
 
 
-def tune(data: TrainingData, target: str, trials: int = 40, rounds: int = 100, most_rounds: int = 2000,
-         parallelism: int = 8, seed: int = 42) -> list[dict]:
-    """Fit one model per sampled setting on the fit rows and score it on the validation rows.
+def tune(data: TrainingData, targets: tuple[str, ...], trials: int = 40, patience: int = 50, most_rounds: int = 2000,
+         seed: int = 42) -> list[dict]:
+    """One model per target and sampled setting, fitted on fit rows and scored on validation rows.
 
-    Each trial stops as the final models do, so small learning rates get the
-    rounds they need.  Trials run as concurrent Spark jobs; test rows are never read.
+    All trials share the binned rows (at most about ``TUNING_ROWS`` of them, at random) and run as
+    the tasks of one Spark job.  Each stops by the rule of the final models; test rows are never read.
     """
-    settings = sample_params(trials, seed)
-    inputs = tree_inputs(data, target)
-
-    def run(i_p):
-        i, p = i_p
-        f = fit_trees(data, target, rounds=rounds, params=p, inputs=inputs, train_curve=False,
-                      most_rounds=most_rounds)
-        return {"target": target, "trial": i + 1, "params": p, "rounds": f.best_round,
-                "val_rmse": f.val_rmse[f.best_round - 1]}
-
-    try:
-        with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            results = list(pool.map(run, enumerate(settings)))
-    finally:
-        inputs.release()
-    best = min(results, key=lambda r: (r["val_rmse"], r["trial"]))
-    for r in results:
-        r["best"] = r is best
-    return results
+    settings, parts, inputs = sample_params(trials, seed), {}, TreeInputs()
+    for target in targets:
+        binning = inputs.binning(data.fit, target)
+        rows, _ = _training_blocks(data, target, inputs, TUNING_ROWS)
+        sample = rows.filter("block = 0").toPandas()
+        parts[target] = _fit_and_steering(binning.codes(sample), sample["label"].to_numpy(), sample["is_val"].to_numpy(bool))
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for k in frame["id"]:
+                target, trial = targets[k % len(targets)], k // len(targets)
+                _, errors = B.fit_ensemble(*parts[target], settings[trial], patience, most_rounds)
+                yield pd.DataFrame({"target": [target], "trial": [trial + 1], "rounds": [int(np.argmin(errors)) + 1],
+                                    "val_rmse": [min(errors)]})
+
+    n = trials * len(targets)
+    found = (data.rows.sparkSession.range(0, n, 1, n)
+             .mapInPandas(run, "target string, trial int, rounds int, val_rmse double").collect())
+    best = {t: min((r["val_rmse"], r["trial"]) for r in found if r["target"] == t) for t in targets}
+    return [{**r.asDict(), "params": settings[r["trial"] - 1], "best": (r["val_rmse"], r["trial"]) == best[r["target"]]}
+            for r in sorted(found, key=lambda r: (r["target"], r["trial"]))]

@@ -1,17 +1,63 @@
-from types import SimpleNamespace
+import numpy as np
+import pytest
 
 from premia import jobs
+from premia.operators import boosting
 from premia.plans import training
 
+from .conftest import data_dir
 
-def test_trials_stop_as_the_final_models_do(spark, monkeypatch):
-    asked = []
+PARAMS = {"learning_rate": 0.1, "depth": 4, "l2": 1.0, "random_strength": 0.0, "bagging_temperature": 0.0}
 
-    def fit(data, target, rounds, patience=50, most_rounds=None, **other):
-        asked.append((rounds, patience, most_rounds))
-        return SimpleNamespace(best_round=1, val_rmse=[1.0])
-    monkeypatch.setattr(jobs, "training_data", lambda *_: None)
-    monkeypatch.setattr(training, "tree_inputs", lambda *_: SimpleNamespace(release=lambda: None))
-    monkeypatch.setattr(training, "fit_trees", fit)
-    assert jobs.tune_boosted_trees(spark, "").count() == 80
-    assert set(asked) == {(jobs.TREE_ROUNDS, 50, jobs.MOST_TREE_ROUNDS)}
+
+@pytest.fixture(scope="module")
+def planted():
+    """Codes and a label that depends on two of five inputs."""
+    rng = np.random.default_rng(1)
+    codes = rng.integers(0, boosting.BINS, (6000, 5)).astype(np.uint8)
+    signal = (codes[:, 1] > 20) * 1.0 + (codes[:, 3] > 40) * (codes[:, 1] < 50) * 2.0
+    return codes, signal + rng.normal(size=len(codes)) * 0.1
+
+
+def test_boosting_finds_planted_signal_and_stops(planted):
+    codes, label = planted
+    model, errors = boosting.fit_ensemble(codes[:5000], label[:5000], codes[5000:], label[5000:], PARAMS, patience=20)
+    assert min(errors) < 0.13 and len(errors) == int(np.argmin(errors)) + 1 + 20
+    assert set(np.argsort(model.gains)[-2:]) == {1, 3}
+    for r in (1, 7, len(errors)):
+        off = label[5000:] - model.predict(codes[5000:], r)
+        assert np.sqrt(np.mean(off ** 2)) == pytest.approx(errors[r - 1])
+
+
+def test_first_tree_takes_the_best_splits(planted):
+    """Against a plain search over all inputs and cuts of every node."""
+    codes, label = planted[0][:800], planted[1][:800]
+    model, _ = boosting.fit_ensemble(codes, label, codes, label, {**PARAMS, "depth": 3}, most_rounds=1)
+    rest, l2 = label - label.mean(), PARAMS["l2"]
+
+    def grow(rows, depth):
+        if depth == 0:
+            return [PARAMS["learning_rate"] * rest[rows].sum() / (len(rows) + l2)]
+        score = lambda k: rest[k].sum() ** 2 / (len(k) + l2)
+        halves = [(rows[codes[rows, f] <= c], rows[codes[rows, f] > c]) for f in range(5) for c in range(boosting.BINS - 1)]
+        left, right = max((h for h in halves if len(h[0]) and len(h[1])), key=lambda h: score(h[0]) + score(h[1]))
+        return grow(left, depth - 1) + grow(right, depth - 1)
+    assert model.values[0] == pytest.approx(grow(np.arange(800), 3))
+
+
+def test_forty_trials_per_target(spark):
+    trials = jobs.tune_boosted_trees(spark, data_dir("sf0.001")).toPandas()
+    assert sorted(trials["trial"]) == sorted([*range(1, 41)] * 2) and (trials["rounds"] >= 1).all()
+    for _, own in trials.groupby("target"):
+        assert own.loc[own["best"], "val_rmse"].tolist() == [own["val_rmse"].min()]
+    assert set(trials["params"][0]) == set(training.SEARCH_SPACE)
+
+
+def test_several_blocks_make_one_model(spark, monkeypatch):
+    monkeypatch.setattr(training, "BLOCK_ROWS", 1000)
+    data = jobs.training_data(spark, data_dir("sf0.001"))
+    fit = training.fit_trees(data, "target_b")
+    assert len(fit.ensembles) > 1 and fit.val_rmse[fit.best_round - 1] == min(fit.val_rmse)
+    scored = training.tree_predictions(fit, data.train.filter("role = 'val'")).toPandas()
+    assert np.sqrt(np.mean((scored["label"] - scored["prediction"]) ** 2)) == pytest.approx(min(fit.val_rmse))
+    assert min(fit.val_rmse) < scored["label"].std()
