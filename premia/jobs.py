@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from premia import session as ss
-from premia.operators import dedup, features, profile
+from premia.operators import dedup, features, listings, profile
 from premia.operators import split as splits
 from premia.operators import models
-from premia.plans import ingest, latest_table, profiling, training
+from premia.plans import ingest, latest_table, profiling, retraining, training
 from premia.plans import run as runplan
 from premia.sources import catalog, responses, sinks
 from premia.sources.tables import read_table
@@ -508,6 +508,33 @@ def train_and_compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _leaderboard(spark, data, best["target_b"], best["target_c"])
 
 
+def retrain_and_promote(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """This week's model against last week's on the newest sales; the better one is saved as the live model."""
+    return retraining.retrain(training_data(spark, tables_dir), output_dir(spark, tables_dir, "live_model"))
+
+
+# ---------------------------------------------------------------- listings
+
+def listing_premium_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Asking prices per item and day against the item's newest sale."""
+    return listings.listing_premium_summary(read_table(spark, tables_dir, "listing_snapshots"), latest_sales(spark, tables_dir))
+
+
+def score_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every open listing should sell for, by a model of completed sales, beside what it asks."""
+    data = training_data(spark, tables_dir)
+    fit = training.fit_trees(data, "target_b", inputs=training.TreeInputs(
+        listings.LISTING_NUMERIC, listings.LISTING_CATEGORICAL))
+    rmse = models.error_metrics(training.tree_predictions(fit, data.test), approx=True)["rmse_log"]
+    rows = listings.listing_inputs(read_table(spark, tables_dir, "listing_snapshots"), latest_sales(spark, tables_dir),
+                                   read_table(spark, tables_dir, "sale_log"))
+    multiplier = F.when(F.col("base_price").isNotNull(), F.exp("prediction"))
+    return (training.with_prediction(fit, rows).withColumn("multiplier", multiplier)
+            .withColumn("fair_price", F.col("base_price") * F.col("multiplier"))
+            .select("listing_id", "_snapshot_date", *listings.ITEM, "price", "base_price", "multiplier", "fair_price",
+                    (F.col("price") / F.col("fair_price")).alias("ask_over_fair"), F.lit(rmse).alias("test_rmse_log")))
+
+
 # ---------------------------------------------------------------- streaming
 
 def landing_source(tables_dir: str, name: str) -> str:

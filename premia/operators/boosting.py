@@ -40,6 +40,8 @@ def learn_binning(rows: DataFrame, numeric: tuple, categorical: tuple, label: st
     cuts = rows.agg(*[F.percentile_approx(c, shares).alias(f"all_{c}") for c in numeric],
                     *[F.percentile_approx(F.when(F.col(c) != 0, F.col(c)), shares).alias(f"some_{c}") for c in numeric],
                     F.avg(label).alias("mean")).first()
+    if cuts["mean"] is None:
+        raise ValueError("no training rows")
     edges = {c: np.unique(np.array([*(cuts[f"all_{c}"] or []), *(cuts[f"some_{c}"] or [])], float)) for c in numeric}
     frequent = Window.partitionBy("input").orderBy(F.desc("n"), "level")
     means = (rows.select(F.col(label).alias("y"), F.explode(F.array(

@@ -9,9 +9,6 @@ SALE_KEY = ("market_hash_name", "paint_index", "id")
 # Version order: load time, then the response and the position it came from.
 VERSION_ORDER = ("_ingested_at", "src_response_id", "src_pos")
 
-# What latest_sales returns, stated as SQL over the raw log.
-
-
 
 def latest_sales(log: DataFrame, key=SALE_KEY, version=VERSION_ORDER) -> DataFrame:
     """One whole row per sale key: the one with the greatest version.

@@ -107,8 +107,9 @@ class TreeInputs:
         return ([M.numeric(c).alias(f"in_{c}") for c in self.numeric]
                 + [F.col(c).cast("string").alias(f"in_{c}") for c in self.categorical])
 
-    def binning(self, fit_rows: DataFrame, target: str) -> B.Binning:
-        rows = fit_rows.select(F.col(target).cast("double").alias("label"), *self.columns())
+    def binning(self, data: TrainingData, target: str) -> B.Binning:
+        """Bins learned from the fit rows, or from all training rows where the split leaves none to fit."""
+        rows = (data.train if data.fit.isEmpty() else data.fit).select(F.col(target).cast("double").alias("label"), *self.columns())
         return B.learn_binning(rows, tuple(f"in_{c}" for c in self.numeric),
                                tuple(f"in_{c}" for c in self.categorical), "label")
 
@@ -144,7 +145,7 @@ def fit_trees(data: TrainingData, target: str, params: dict | None = None, patie
               inputs: TreeInputs | None = None, seed: int = 7) -> TreeFit:
     """Boosted trees (squared loss) on the fit rows, until ``patience`` rounds bring no gain on the validation rows."""
     inputs, p = inputs or TreeInputs(), {**DEFAULT_TREE_PARAMS, **(params or {})}
-    binning = inputs.binning(data.fit, target)
+    binning = inputs.binning(data, target)
     rows, _ = _training_blocks(data, target, inputs, BLOCK_ROWS)
 
     def fit_block(block: pd.DataFrame) -> pd.DataFrame:
@@ -155,8 +156,6 @@ def fit_trees(data: TrainingData, target: str, params: dict | None = None, patie
     models = (rows.filter(F.col("block") < MOST_BLOCKS).groupBy("block")
               .applyInPandas(fit_block, "block int, model binary").orderBy("block").collect())
     fit = TreeFit(target, inputs, binning, [pickle.loads(r["model"]) for r in models], p)
-    if not fit.ensembles:
-        raise ValueError("no training rows")
     errors = round_errors(fit, data.train)
     fit.train_rmse = errors.get("fit") or errors["val"]
     fit.val_rmse = errors.get("val") or errors["fit"]
@@ -249,7 +248,7 @@ def tune(data: TrainingData, targets: tuple[str, ...], trials: int = 40, patienc
     """
     settings, parts, inputs = sample_params(trials, seed), {}, TreeInputs()
     for target in targets:
-        binning = inputs.binning(data.fit, target)
+        binning = inputs.binning(data, target)
         rows, _ = _training_blocks(data, target, inputs, TUNING_ROWS)
         sample = rows.filter("block = 0").toPandas()
         parts[target] = _fit_and_steering(binning.codes(sample), sample["label"].to_numpy(), sample["is_val"].to_numpy(bool))

@@ -39,8 +39,9 @@ def test_first_tree_takes_the_best_splits(planted):
         if depth == 0:
             return [PARAMS["learning_rate"] * rest[rows].sum() / (len(rows) + l2)]
         score = lambda k: rest[k].sum() ** 2 / (len(k) + l2)
-        halves = [(rows[codes[rows, f] <= c], rows[codes[rows, f] > c]) for f in range(5) for c in range(boosting.BINS - 1)]
-        left, right = max((h for h in halves if len(h[0]) and len(h[1])), key=lambda h: score(h[0]) + score(h[1]))
+        whole = (rows, rows[:0])  # stays whole where no split gains anything
+        halves = [whole] + [(rows[codes[rows, f] <= c], rows[codes[rows, f] > c]) for f in range(5) for c in range(boosting.BINS - 1)]
+        left, right = max(halves, key=lambda h: score(h[0]) + score(h[1]))
         return grow(left, depth - 1) + grow(right, depth - 1)
     assert model.values[0] == pytest.approx(grow(np.arange(800), 3))
 
@@ -54,7 +55,7 @@ def test_forty_trials_per_target(spark):
 
 
 def test_several_blocks_make_one_model(spark, monkeypatch):
-    monkeypatch.setattr(training, "BLOCK_ROWS", 1000)
+    monkeypatch.setattr(training, "BLOCK_ROWS", 300)
     data = jobs.training_data(spark, data_dir("sf0.001"))
     fit = training.fit_trees(data, "target_b")
     assert len(fit.ensembles) > 1 and fit.val_rmse[fit.best_round - 1] == min(fit.val_rmse)
