@@ -75,7 +75,7 @@ def feature_input(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def preview_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count of the feature rows and the first five in sale-key order."""
-    return profile.preview(feature_frame(spark, tables_dir), dedup.SALE_KEY)
+    return profile.preview(features.feature_rows(latest_sales(spark, tables_dir)), dedup.SALE_KEY)
 
 
 def ingest_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,11 +136,11 @@ def top_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- feature profiling
 
 def value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profile.value_counts(feature_frame(spark, tables_dir))
+    return profile.value_counts(features.feature_rows(latest_sales(spark, tables_dir)))
 
 
 def cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profile.cardinality(feature_frame(spark, tables_dir))
+    return profile.cardinality(features.feature_rows(latest_sales(spark, tables_dir)))
 
 
 def approx_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,7 +148,7 @@ def approx_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profile.top_categories(feature_frame(spark, tables_dir))
+    return profile.top_categories(features.feature_rows(latest_sales(spark, tables_dir)))
 
 
 def feature_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -292,7 +292,8 @@ def archive_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     _prepare(spark)
     path = output_dir(spark, tables_dir, "response_archive")
     sinks.write_archive(responses.distinct_responses(read_table(spark, tables_dir, "sale_responses")), path)
-    return spark.read.parquet(path).select("response_id", "snapshot_date", "slug", "file_name", "body")
+    schema = "response_id bigint, snapshot_date date, slug string, file_name string, body string"
+    return sinks.read_table_or_empty(spark, path, schema).select("response_id", "snapshot_date", "slug", "file_name", "body")
 
 
 def append_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -300,7 +301,7 @@ def append_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     _prepare(spark)
     path = f"{_ingest_tables(spark, tables_dir).sales}"
     load_id = sinks.append_sales(read_table(spark, tables_dir, "sale_log"), path)
-    written = spark.read.parquet(path).filter(F.col("load_id") == load_id)
+    written = sinks.read_load(spark, path, load_id, ["sold_month"], "sold_month int")
     return written.groupBy("sold_month").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -308,8 +309,10 @@ def load_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the listing snapshots with their defaults; return this load's rows."""
     _prepare(spark)
     path = output_dir(spark, tables_dir, "listings")
-    load_id = sinks.append_listings(read_table(spark, tables_dir, "listing_snapshots"), path)
-    return spark.read.parquet(path).filter(F.col("load_id") == load_id).drop("load_id")
+    snapshots = read_table(spark, tables_dir, "listing_snapshots")
+    load_id = sinks.append_listings(snapshots, path)
+    schema = sinks.listings_with_defaults(snapshots).schema
+    return sinks.read_load(spark, path, load_id, schema.names, schema)
 
 
 # ---------------------------------------------------------------- catalog and runs
@@ -376,6 +379,12 @@ def training_data(spark: SparkSession, tables_dir: str) -> training.TrainingData
     return training.prepare(feature_frame(spark, tables_dir))
 
 
+def _split_columns(spark: SparkSession, tables_dir: str, *columns: str) -> training.TrainingData:
+    """Only these columns of the feature rows, with their side of the time split (training rows stay whole)."""
+    rows = features.feature_rows(latest_sales(spark, tables_dir)).select("sold_at", *columns)
+    return training.split_only(ss.stage(rows, "split-columns"))
+
+
 def training_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Model inputs per feature row with its role: fit, val or test."""
     rows = training_data(spark, tables_dir).rows
@@ -390,20 +399,20 @@ def _metrics_frame(spark: SparkSession, rows, schema: str) -> DataFrame:
 
 def trivial_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Error of the marketplace's own appraisal (zero log premium) on the newest fifth."""
-    m = training.trivial_baseline(training_data(spark, tables_dir))
+    m = training.trivial_baseline(_split_columns(spark, tables_dir, "target_c"))
     return _metrics_frame(spark, [("target_c", m["n"], m["rmse_log"], m["mdape"])],
                           "target string, n_test bigint, rmse_log double, mdape double")
 
 
 def approx_trivial_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
-    m = training.trivial_baseline(training_data(spark, tables_dir), approx=True)
+    m = training.trivial_baseline(_split_columns(spark, tables_dir, "target_c"), approx=True)
     return _metrics_frame(spark, [("target_c", m["n"], m["rmse_log"], m["mdape"])],
                           "target string, n_test bigint, rmse_log double, mdape_approx double")
 
 
 def standardize_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training mean and population std of the eleven numeric inputs."""
-    stats = models.standardization(training_data(spark, tables_dir).train)
+    stats = models.standardization(_split_columns(spark, tables_dir, *models.NUMERIC_INPUTS).train)
     return _metrics_frame(spark, [(c, *stats[c]) for c in models.NUMERIC_INPUTS],
                           "feature string, mean double, std double")
 
@@ -542,9 +551,10 @@ def landing_source(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}*.parquet"
 
 
-def _stream_ingest(spark: SparkSession, tables_dir: str) -> ingest.IngestTables:
+def _stream_ingest(spark: SparkSession, tables_dir: str, name: str) -> ingest.IngestTables:
+    """Run the streaming ingest into the tables ``name``; streams with tables of their own can run at once."""
     _prepare(spark)
-    tables = ingest.IngestTables.under(output_dir(spark, tables_dir, "stream-ingest"))
+    tables = ingest.IngestTables.under(output_dir(spark, tables_dir, name))
     stream_jobs.run(stream_jobs.incremental_ingest(
         spark, landing_source(tables_dir, "sale_responses"), read_table(spark, tables_dir, "schedule_runs"), tables))
     return tables
@@ -552,7 +562,7 @@ def _stream_ingest(spark: SparkSession, tables_dir: str) -> ingest.IngestTables:
 
 def incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest responses as a stream with a checkpoint; return every row appended so far."""
-    tables = _stream_ingest(spark, tables_dir)
+    tables = _stream_ingest(spark, tables_dir, "stream-ingest")
     cols = ingest.schema_columns(ingest.SALES_SCHEMA)
     df = sinks.read_table_or_empty(spark, tables.sales)
     return spark.createDataFrame([], ingest.SALES_SCHEMA) if df is None else df.select(*cols)
@@ -560,7 +570,7 @@ def incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def streaming_ingest_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The per-response load report kept current by the streaming ingest."""
-    tables = _stream_ingest(spark, tables_dir)
+    tables = _stream_ingest(spark, tables_dir, "stream-report")
     df = sinks.read_table_or_empty(spark, tables.report)
     cols = ingest.schema_columns(ingest.REPORT_SCHEMA)
     return spark.createDataFrame([], ingest.REPORT_SCHEMA) if df is None else df.select(*cols)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from premia import session as ss
 from premia.operators import features as feat
 from premia.operators.dedup import SALE_KEY, latest_sales
+from premia.plans.ingest import SALES_SCHEMA
 from premia.sources.sinks import read_table_or_empty
 
 DEFAULT_BUCKETS = 64
@@ -56,7 +57,7 @@ def merge_latest(new_rows: DataFrame, table_path: str, buckets: int | None = Non
     if current is None:
         # First load: nothing is read from the table, so write straight to it.
         _overwrite_buckets(latest_sales(new_rows.withColumn("key_bucket", key_bucket(buckets))), table_path)
-        return spark.read.parquet(table_path)
+        return read_table_or_empty(spark, table_path)
     # New rows come from files (a read-back load or a file-stream micro-batch), so reading
     # them twice (bucket list, then merge) costs two scans and no staging.
     new = new_rows.withColumn("key_bucket", key_bucket(buckets))
@@ -91,9 +92,9 @@ def merge_new_files(log: DataFrame, table_path: str) -> None:
         new.write.mode("append").parquet(listed)
 
 
-def read_latest(spark, table_path: str) -> DataFrame | None:
-    df = read_table_or_empty(spark, table_path)
-    return None if df is None else df.drop("key_bucket")
+def read_latest(spark, table_path: str) -> DataFrame:
+    """The newest version of every sale merged so far; no rows before the first one."""
+    return read_table_or_empty(spark, table_path, SALES_SCHEMA).drop("key_bucket")
 
 
 def feature_rows_all(latest: DataFrame) -> DataFrame:
@@ -115,8 +116,8 @@ def refresh_features(merged: DataFrame, features_path: str) -> None:
     _overwrite_buckets(feature_rows_all(merged), features_path)
 
 
-def read_features(spark, features_path: str) -> DataFrame | None:
+def read_features(spark, features_path: str) -> DataFrame:
     df = read_table_or_empty(spark, features_path)
     if df is None:
-        return None
+        return feat.feature_rows(spark.createDataFrame([], SALES_SCHEMA)).select(*feat.FEATURE_COLUMNS)
     return df.filter(F.col("kept")).select(*feat.FEATURE_COLUMNS)

@@ -60,6 +60,13 @@ def prepare(features: DataFrame, test_frac: float = 0.2, fit_frac: float = 0.9)
     return TrainingData(ss.stage(df.withColumn("role", role).drop("split"), "training-rows"), cutoff)
 
 
+def split_only(rows: DataFrame, test_frac: float = 0.2) -> TrainingData:
+    """Rows split by time into test and training rows, without a validation part."""
+    _, cutoff = splits.split_cutoff(rows, test_frac)
+    is_test = F.col("sold_at") >= F.timestamp_micros(F.lit(cutoff))
+    return TrainingData(rows.withColumn("role", F.when(is_test, "test").otherwise("fit")), cutoff)
+
+
 # ---------------------------------------------------------------- baseline and linear models
 
 def trivial_baseline(data: TrainingData, target: str = "target_c", approx: bool = False) -> dict:

@@ -3,8 +3,8 @@
 Each landed response is one row with a JSON ``body``.  The body is parsed
 once into a variant; the sales array, every sale's validation errors, the
 load decision and the per-response counts are then computed inside that same
-row with array functions.  Nothing here shuffles except the deduplication of
-re-landed copies by ``response_id``.
+row with array functions.  Nothing here shuffles a body except those of
+responses that landed more than once.
 """
 
 from __future__ import annotations
@@ -18,9 +18,26 @@ from premia.operators.validate import flat_sale_columns, has_reference, normaliz
 LANDED_COLUMNS = ("response_id", "run_id", "market_hash_name", "paint_index", "fetched_at", "body")
 
 
+# Up to this many ids of repeated responses are sent to all tasks (8 bytes each).
+MOST_REPEATED = 500_000
+
+
 def distinct_responses(responses: DataFrame) -> DataFrame:
-    """One row per ``response_id``; rows sharing it are copies of one landing."""
-    return responses.dropDuplicates(["response_id"])
+    """One row per ``response_id``; rows sharing it are copies of one landing.
+
+    The repeated ids are found first, on the id column alone, so that only the bodies of
+    those responses are shuffled.  If there are too many to broadcast, all rows are.
+    """
+    repeated = (responses.groupBy("response_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+                .select(F.col("response_id").alias("repeated_id")).limit(MOST_REPEATED + 1).toArrow())
+    if repeated.num_rows > MOST_REPEATED:
+        return responses.dropDuplicates(["response_id"])
+    if not repeated.num_rows:
+        return responses
+    ids = F.broadcast(responses.sparkSession.createDataFrame(repeated))
+    same = F.col("response_id").eqNullSafe(F.col("repeated_id"))
+    return (responses.join(ids, same, "left_anti")
+            .union(responses.join(ids, same, "left_semi").dropDuplicates(["response_id"])))
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:

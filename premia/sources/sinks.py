@@ -52,7 +52,10 @@ def _salt(df: DataFrame, partition_col: str, row_key: list[str]) -> F.Column:
 
 def write_load(df: DataFrame, path: str, partition_by: list[str], load_id: str,
                sort_by: list[str] | None = None, row_key: list[str] | None = None) -> None:
-    """Write one load's rows under ``load_id``, replacing only that load's partitions.
+    """Write one load's rows under ``load_id``, replacing all that the load wrote before and nothing else.
+
+    A partition that the load had but has no rows for any more, such as the quarantine
+    of a load whose responses were mended, is overwritten with an empty one.
 
     Rows are clustered by the partition column plus a writer salt sized from
     that value's row count, so each task writes few files and no partition
@@ -65,7 +68,20 @@ def write_load(df: DataFrame, path: str, partition_by: list[str], load_id: str,
         out = out.repartition(*partition_by, _salt(df, partition_by[0], row_key or df.columns))
     if sort_by:
         out = out.sortWithinPartitions(*partition_by, *sort_by)
+    before = _load_partitions(read_table_or_empty(spark, path), partition_by, load_id)
     out.write.mode("overwrite").partitionBy(*partition_by, "load_id").parquet(path)
+    if before:
+        empty = spark.createDataFrame([], df.drop(*partition_by).schema)
+        for values in before - _load_partitions(out, partition_by, load_id):
+            folders = [f"{c}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for c, v in zip(partition_by, values)]
+            empty.write.mode("overwrite").parquet("/".join([path.rstrip("/"), *folders, f"load_id={load_id}"]))
+
+
+def _load_partitions(table: DataFrame | None, partition_by: list[str], load_id: str) -> set[tuple]:
+    """Values of the partition columns that a load has rows for; one empty tuple where there are no such columns."""
+    if table is None:
+        return set()
+    return {tuple(r)[1:] for r in table.filter(F.col("load_id") == load_id).select("load_id", *partition_by).distinct().collect()}
 
 
 def read_table_or_empty(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
