@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from premia.llm import words as w
-from premia.llm.rows import keyed_by_row, with_row_key
+from premia.llm.rows import change_rows, keyed_by_row, report_rows, with_row_key
 
 WINDOW = 13
 SHORTEST = 8
@@ -169,6 +169,10 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document that holds benchmark text, with the items found and how many windows agree."""
+    return report_rows(docs.select("doc_id", "text"), lambda rows: _contaminated(rows, benchmark))
+
+
+def _contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return (benchmark_matches(docs, benchmark).groupBy("doc_id", "item_id")
             .agg(F.count_distinct("at").alias("windows"), F.max("exact").alias("exact"))
             .groupBy("doc_id").agg(F.sort_array(F.collect_list("item_id")).alias("item_ids"),
@@ -177,6 +181,8 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents without those that hold benchmark text."""
-    rows = with_row_key(docs)
-    found = contaminated_documents(keyed_by_row(rows), benchmark).select(F.col("doc_id").alias("row_key"))
-    return rows.join(found, "row_key", "left_anti").select(*docs.columns)
+    def clean(docs: DataFrame) -> DataFrame:
+        rows = with_row_key(docs)
+        found = _contaminated(keyed_by_row(rows), benchmark).select(F.col("doc_id").alias("row_key"))
+        return rows.join(found, "row_key", "left_anti").select(*docs.columns)
+    return change_rows(docs, clean)

@@ -21,6 +21,8 @@ from collections import Counter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from premia.llm.rows import report_rows
+
 # Phrases that are counted wherever they stand: label, words.
 PHRASES = [
     ("gpl", "gnu general public license"),
@@ -90,6 +92,10 @@ def found_licences(docs: DataFrame) -> DataFrame:
 
 def licence_report(docs: DataFrame) -> DataFrame:
     """One row per document: its words, the places of the fixed phrases, and the labels of all licences found."""
+    return report_rows(docs.select("doc_id", "text"), _report)
+
+
+def _report(docs: DataFrame) -> DataFrame:
     labels = lambda only: F.array_join(F.sort_array(F.collect_set(only)), ",")
     at = F.when(F.col("phrase"), F.col("at"))
     found = found_licences(docs).groupBy("doc_id").agg(

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from premia.llm.rows import keyed_by_row, with_row_key
+from premia.llm.rows import change_rows, keyed_by_row, report_rows, with_row_key
 from premia.session import stage
 
 MIN_WORDS = 50
@@ -108,6 +108,10 @@ def _with_verdict(measures: DataFrame, removed: DataFrame) -> DataFrame:
 
 def judge_documents(docs: DataFrame) -> DataFrame:
     """One row per document with its measures, the words lost to common lines and the verdict ``kept``."""
+    return report_rows(docs.select("doc_id", "text", "source"), _judged)
+
+
+def _judged(docs: DataFrame) -> DataFrame:
     judged = _with_verdict(text_measures(docs), removed_lines(docs).drop("gone"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", "kept", F.col("n_common_words").cast("bigint"))
@@ -115,6 +119,10 @@ def judge_documents(docs: DataFrame) -> DataFrame:
 
 def clean_documents(docs: DataFrame) -> DataFrame:
     """The documents that pass, in the columns of ``docs``, without the lines that their host repeats."""
+    return change_rows(docs, _cleaned)
+
+
+def _cleaned(docs: DataFrame) -> DataFrame:
     rows = with_row_key(docs)
     keyed = keyed_by_row(rows)
     removed = stage(removed_lines(keyed), "removed-lines")

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from premia.llm import words as w
+from premia.llm.rows import ids_differ, numbered
 from premia.session import stage
 
 WINDOW = 50
@@ -80,7 +81,11 @@ def _windows_at(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
-    """Per document with repeated words: ``doc_id`` and the starts ``at`` of its repeated windows."""
+    """Per document with repeated words: ``doc_id`` and the starts ``at`` of its repeated windows.
+
+    An earlier document is one with a smaller ``doc_id``, or one before ``since`` where ``docs`` has that column.
+    """
+    since = docs.select("doc_id", "since") if "since" in docs.columns else None
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
     anchors = stage(docs.mapInArrow(_document_anchors, "doc_id bigint, anchor bigint"), "window-anchors")
     several = (anchors.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
@@ -89,7 +94,10 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     windows = stage(docs.join(keys, "doc_id").select("doc_id", "text", "anchors")
                     .mapInArrow(_windows_at, "doc_id bigint, at int, window bigint"), "shared-windows")
     first = windows.groupBy("window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high")
-    return (windows.join(first, "window").filter("doc_id > low")
+    later = windows.join(first, "window").filter("doc_id > low")
+    if since is not None:
+        later = later.join(since, "doc_id").filter("since > low")
+    return (later
             .groupBy("doc_id").agg(F.collect_list("at").alias("at")))
 
 
@@ -119,7 +127,25 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
-    """Per document ``doc_id, n_words, n_removed`` and ``kept_text``, the words left joined by one space."""
+    """Per document ``doc_id, n_words, n_removed`` and ``kept_text``, the words left joined by one space.
+
+    Rows that share a ``doc_id`` or have none are documents of their own.  Those with one id
+    don't count as earlier than each other; those without an id come last.
+    """
+    docs = docs.select("doc_id", "text")
+    if ids_differ(docs):
+        return _without_repeats(docs)
+    rows = numbered(docs)
+    firsts = rows.groupBy("doc_id").agg(F.min("row_key").alias("since")).withColumnRenamed("doc_id", "given_id")
+    rows = rows.withColumnRenamed("doc_id", "given_id")
+    same = rows["given_id"].eqNullSafe(firsts["given_id"])
+    keyed = rows.join(firsts, same).select(F.col("row_key").alias("doc_id"), "text", "since")
+    found = _without_repeats(keyed).withColumnRenamed("doc_id", "row_key")
+    return (found.join(rows.select("row_key", "given_id"), "row_key")
+            .select(F.col("given_id").alias("doc_id"), "n_words", "n_removed", "kept_text"))
+
+
+def _without_repeats(docs: DataFrame) -> DataFrame:
     runs = repeated_runs(docs)
     joined = docs.select(F.col("doc_id").cast("bigint"), "text").join(runs, "doc_id", "left")
     return joined.select("doc_id", "text", "at").mapInArrow(

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from premia.llm.rows import with_row_key
+from premia.llm.rows import change_rows, with_row_key
 from premia.session import stage
 
 FEMALE_TITLES, MALE_TITLES = r"Mrs|Ms|Miss|Frau|Mme|Sra|Г-жа", r"Mr|Herr|M|Sr|Г-н"
@@ -118,6 +118,10 @@ def draw_surrogates(values: DataFrame, key: str) -> DataFrame:
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with surrogates in ``text``, and ``n_replaced``, how many values each document had."""
+    return change_rows(docs, lambda rows: _replaced(rows, key))
+
+
+def _replaced(docs: DataFrame, key: str) -> DataFrame:
     rows = with_row_key(docs)
     found = stage(rows.select("row_key", F.expr(f"regexp_extract_all(text, r'{ANY}', 0)").alias("values"))
                   .filter(F.size("values") > 0), "personal-data")
