@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from premia import session as ss
-from premia.operators import dedup, features, listings, profile
+from premia.operators import dedup, features, listings, premiums, profile
 from premia.operators import split as splits
 from premia.operators import models
-from premia.plans import ingest, latest_table, profiling, retraining, training
+from premia.plans import backtest, ingest, latest_table, profiling, retraining, training
 from premia.plans import run as runplan
 from premia.sources import catalog, responses, sinks
 from premia.sources.tables import read_table
@@ -360,6 +360,13 @@ def ingest_run_health(spark: SparkSession, tables_dir: str) -> DataFrame:
                               landed.join(status, "response_id"))
 
 
+def catalog_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per catalog entry, when its sales last loaded and how many of its turns have passed since."""
+    landed = _parsed(spark, tables_dir).select("response_id", "market_hash_name", "paint_index", "fetched_at", "status")
+    return runplan.catalog_freshness(read_catalog(spark, tables_dir), rotation_batch(spark, tables_dir), landed,
+                                     read_table(spark, tables_dir, "sale_log"), latest_sales(spark, tables_dir))
+
+
 def upsert_latest_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge a day's landed responses into the maintained latest-version table."""
     _prepare(spark)
@@ -522,6 +529,12 @@ def retrain_and_promote(spark: SparkSession, tables_dir: str) -> DataFrame:
     return retraining.retrain(training_data(spark, tables_dir), output_dir(spark, tables_dir, "live_model"))
 
 
+def walk_forward_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The model of sold over predicted price, refitted before every quarter and tested on it."""
+    rows = backtest.walk_forward(feature_frame(spark, tables_dir))
+    return _metrics_frame(spark, rows, backtest.SCHEMA)
+
+
 # ---------------------------------------------------------------- listings
 
 def listing_premium_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -544,6 +557,27 @@ def score_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
                     (F.col("price") / F.col("fair_price")).alias("ask_over_fair"), F.lit(rmse).alias("test_rmse_log")))
 
 
+# ---------------------------------------------------------------- what buyers pay for
+
+def pattern_premium(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the paint-seed lookup table (how each pattern sells against its finish) and return it read back."""
+    rows = _split_columns(spark, tables_dir, *premiums.PATTERN, "target_b").rows
+    path = output_dir(spark, tables_dir, "pattern_premium")
+    premiums.pattern_premium(rows).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def sticker_premium(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What share of a sticker's own price buyers pay on top of the item, per sticker and number of copies."""
+    return premiums.sticker_premium(ss.stage(premiums.paid_stickers(latest_sales(spark, tables_dir)), "paid-stickers"))
+
+
+def appraisal_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the predicted price of a completed sale changes in later loads, and whether toward the sold price."""
+    _prepare(spark)
+    return premiums.appraisal_revisions(read_table(spark, tables_dir, "sale_log"))
+
+
 # ---------------------------------------------------------------- streaming
 
 def landing_source(tables_dir: str, name: str) -> str:

@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -186,3 +186,24 @@ def exact_quantiles(values: DataFrame, probs, gid: str = "gid", v: str = "v",
             va, vb = kth[(g, a)], kth[(g, b)]
             out[g][q] = va + frac * (vb - va)
     return out
+
+
+def grouped_medians(rows: DataFrame, key: tuple, value: str) -> DataFrame:
+    """``*key, n, median``: the exact median of ``value`` in each group, however many groups there are.
+
+    NULL values don't count; the median of an even count is the mean of the two middle values.
+    Approximate quantiles just below and above the middle leave a small part of each group, in which
+    the middle is then counted out, so a busy group is never sorted or held as a whole.  Key columns
+    must not be NULL.
+    """
+    rows = rows.select(*key, F.col(value).cast("double").alias("_v")).filter("_v is not null")
+    delta = 3.0 / SEED_ACCURACY
+    ends = F.percentile_approx("_v", [0.5 - delta, 0.5 + delta], SEED_ACCURACY)
+    bounds = rows.groupBy(*key).agg(F.count("_v").alias("n"), ends.alias("_ends"))
+    near = F.when(F.col("_v") >= F.col("_ends")[0], F.col("_v"))  # all values below count as one
+    counted = (rows.join(bounds, list(key)).filter(F.col("_v") <= F.col("_ends")[1])
+               .groupBy(*key, "n", near.alias("_v")).agg(F.count(F.lit(1)).alias("_c")))
+    upto = F.sum("_c").over(Window.partitionBy(*key).orderBy(F.col("_v").asc_nulls_first()))
+    reached = counted.withColumn("_upto", upto)
+    lower, upper = (F.min(F.when(F.col("_upto") >= F.expr(rank), F.col("_v"))) for rank in ("(n + 1) div 2", "n div 2 + 1"))
+    return reached.groupBy(*key).agg(F.first("n").alias("n"), ((lower + upper) / 2).alias("median"))

@@ -58,3 +58,34 @@ def run_health(runs: DataFrame, due: DataFrame, landed: DataFrame) -> DataFrame:
             .fillna(0, ["n_due", "n_missing", "n_responses"])
             .select("run_id", F.to_date("data_interval_end").alias("snapshot_date"), "run_type", "state", "n_due",
                     "n_missing", "n_responses", "share_empty", "share_rejected", "share_malformed"))
+
+
+def catalog_freshness(entries: DataFrame, due: DataFrame, landed: DataFrame, log: DataFrame, latest: DataFrame) -> DataFrame:
+    """Per distinct catalog entry: its newest response, its newest load and the turns it has had since.
+
+    ``due`` has the entries of every run and ``landed`` one row per response
+    with its ``status``.  An entry without a paint index matches responses
+    without one, and sales with index 0.  Every entry keeps its row.
+    """
+    name, paint = F.col("market_hash_name"), F.col("paint_index")
+    entries = entries.select("market_hash_name", "paint_index").distinct()
+    fetched = landed.groupBy("market_hash_name", "paint_index").agg(
+        F.max_by("status", F.struct("fetched_at", "response_id")).alias("last_status"),
+        F.max(F.when(F.col("status") == "loaded", F.to_date("fetched_at"))).alias("last_fetched"))
+    logged = log.groupBy("market_hash_name", "paint_index").agg(F.max("_snapshot_date").alias("last_logged"))
+    sales = latest.groupBy("market_hash_name", "paint_index").agg(
+        F.count(F.lit(1)).alias("n_sales"), F.max("sold_at").alias("last_sold_at"))
+    turns = due.groupBy("market_hash_name", "paint_index").agg(F.collect_set("snapshot_date").alias("turns"))
+
+    def with_entry(rows: DataFrame, other: DataFrame, index) -> DataFrame:
+        other = other.withColumnsRenamed({"market_hash_name": "_name", "paint_index": "_paint"})
+        return rows.join(other, name.eqNullSafe(F.col("_name")) & index.eqNullSafe(F.col("_paint")), "left").drop("_name", "_paint")
+
+    stored = F.coalesce(paint, F.lit(0))
+    rows = with_entry(with_entry(entries, fetched, paint), turns, paint)
+    rows = with_entry(with_entry(rows, logged, stored), sales, stored)
+    rows = rows.withColumn("last_loaded", F.greatest("last_fetched", "last_logged"))
+    since = F.filter("turns", lambda day: F.coalesce(day > F.col("last_loaded"), F.lit(True)))
+    return rows.select("market_hash_name", "paint_index", "last_status", "last_loaded",
+                       F.coalesce(F.size(since), F.lit(0)).cast("bigint").alias("turns_since"),
+                       F.coalesce("n_sales", F.lit(0)).alias("n_sales"), "last_sold_at")
