@@ -1,28 +1,29 @@
 """Licence scan by a positional index of rare words.
 
-Each known notice is a template of words.  The index holds, for every
-template, the positions of its rarest words (highest inverse frequency over
-all templates) and of the words of its key phrase.  A document's words are
-looked up in the index; a hit says where the template would have to begin, and
-hits that agree on the beginning are added up.  A licence is found where every
-word of the key phrase agrees and the rare words that agree make up most of
-the template's weight, so a notice survives small changes of wording.
-
-The index is a fixed list of notices, so it is small whatever the documents
-are.  Everything is expressed in built-in column functions.  Defined cases: a
-null text has no words; extra columns are ignored.
+``licence_notices.txt`` holds the usual notices and titles of common licences.
+Each is a template of words, filed in the index under the rarest word of its
+key phrase (highest inverse frequency over all templates).  Where a document
+has such a word, the template's other words are compared at their places
+around it.  A licence is found where every word of the key phrase agrees and
+the agreeing rare words make up most of the template's weight, so a notice
+survives small changes of wording.
+
+All of this happens within the document's own row, in built-in column
+functions: nothing is shuffled, and rows with the same ``doc_id`` or none
+don't mix.  Defined cases: a null text has no words; extra columns are ignored.
 """
 
 from __future__ import annotations
 
+import json
 import math
+import re
 from collections import Counter
+from importlib import resources
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from premia.llm.rows import report_rows
-
 # Phrases that are counted wherever they stand: label, words.
 PHRASES = [
     ("gpl", "gnu general public license"),
@@ -30,80 +31,87 @@ PHRASES = [
     ("cc-by", "cc by"),
     ("mit", "mit license"),
 ]
-# Notices: label, words of the notice, key phrase within it.
-NOTICES = [
-    ("apache-2.0", "licensed under the apache license version 2 0", "apache license version 2 0"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted",
-     "redistribution and use in source and binary forms"),
-    ("cc-by-4.0", "licensed under cc by 4 0", "cc by 4 0"),
-    ("cc-by-nc-4.0", "licensed under cc by nc 4 0", "cc by nc 4 0"),
-    ("cc-by-sa-4.0", "licensed under cc by sa 4 0", "cc by sa 4 0"),
-    ("gpl-2.0", "licensed under the gnu general public license version 2", "gnu general public license version 2"),
-    ("gpl-3.0", "licensed under the gnu general public license version 3", "gnu general public license version 3"),
-    ("lgpl", "under the terms of the gnu lesser general public license", "gnu lesser general public license"),
-    ("mit-notice", "released under the mit license", "the mit license"),
-    ("mit-text", "permission is hereby granted free of charge to any person obtaining a copy of this software",
-     "permission is hereby granted free of charge"),
-    ("mpl-2.0", "subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
-]
-RARE_WORDS = 4      # rare words of a notice that the index holds besides its key phrase
+RARE_WORDS = 6      # rare words of a notice that are compared besides its key phrase
 MIN_SCORE = 0.7
 NOT_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-
-
-def index_rows() -> list[tuple[str, bool, str, int, bool, float]]:
-    """Postings ``(label, phrase, word, position, key, weight)``; a template's weights sum to 1."""
-    texts = [(label, True, text, text) for label, text in PHRASES] + [(n[0], False, n[1], n[2]) for n in NOTICES]
-    seen = Counter(w for *_, text, _ in texts for w in set(text.split()))
-    rows = []
-    for label, phrase, text, key in texts:
-        words = text.split()
-        start = next(i for i in range(len(words)) if words[i:i + len(key.split())] == key.split())
-        keys = range(start, start + len(key.split()))
-        idf = [math.log(1 + len(texts) / seen[w]) for w in words]
+INDEX_SCHEMA = ("map<string, array<struct<label:string, phrase:boolean, first:int, "
+                "keys:array<struct<place:int, word:string>>, rare:array<struct<place:int, word:string, weight:double>>, "
+                "key_weight:double>>>")
+
+
+def notices() -> list[tuple[str, list[str], list[int]]]:
+    """``(label, words, places of the key words)`` of every notice."""
+    out = []
+    for line in resources.files("premia.llm").joinpath("licence_notices.txt").read_text("utf-8").splitlines():
+        if line and not line.startswith("#"):
+            label, wording = line.split(" | ")
+            words, keys = [], []
+            for i, part in enumerate(re.split(r"[\[\]]", wording.lower())):  # every second part is in brackets
+                found = [w for w in re.split(NOT_WORD, part) if w]
+                keys += range(len(words), len(words) + len(found)) if i % 2 else []
+                words += found
+            out.append((label, words, keys))
+    return out
+
+
+def index() -> dict[str, list[dict]]:
+    """Templates by their rarest key word; places count from that word, and a template's weights sum to 1."""
+    phrases = [(label, text.split(), list(range(len(text.split())))) for label, text in PHRASES]
+    templates = [(True, *p) for p in phrases] + [(False, *n) for n in notices()]
+    seen = Counter(w for _, _, words, _ in templates for w in set(words))
+    out: dict[str, list[dict]] = {}
+    for phrase, label, words, keys in templates:
+        idf = [math.log(1 + len(templates) / seen[w]) for w in words]
+        anchor = max(keys, key=lambda i: (idf[i], len(words[i]), -i))
         rare = sorted(set(range(len(words))) - set(keys), key=lambda i: (-idf[i], i))[:RARE_WORDS]
         total = sum(idf[i] for i in [*keys, *rare])
-        rows += [(label, phrase, words[i], i - start, i in keys, idf[i] / total) for i in [*keys, *rare]]
-    return rows
+        out.setdefault(words[anchor], []).append({
+            "label": label, "phrase": phrase, "first": keys[0] - anchor,
+            "keys": [{"place": i - anchor, "word": words[i]} for i in keys],
+            "rare": [{"place": i - anchor, "word": words[i], "weight": idf[i] / total} for i in rare],
+            "key_weight": sum(idf[i] for i in keys) / total})
+    return out
+
+
+def _found(words: Column, text: Column) -> Column:
+    """Every place of a phrase or notice: an array of ``label, phrase, at, score``."""
+    templates = index()
+    posted = F.from_json(F.lit(json.dumps(templates)), INDEX_SCHEMA)
+
+    def compare(hit: Column) -> Column:
+        agrees = lambda part: F.get(words, hit.at + part.place).eqNullSafe(part.word)
+        whole = F.filter(F.element_at(posted, hit.word), lambda t: F.forall(t["keys"], agrees))
+        score = lambda t: F.aggregate(t.rare, t.key_weight, lambda s, part: s + F.when(agrees(part), part.weight).otherwise(0.0))
+        return F.transform(whole, lambda t: F.struct(t.label.alias("label"), t.phrase.alias("phrase"),
+                                                     (hit.at + t.first).cast("bigint").alias("at"),
+                                                     F.least(score(t), F.lit(1.0)).alias("score")))
+
+    placed = F.transform(words, lambda word, at: F.struct(at.alias("at"), word.alias("word")))
+    hits = F.filter(placed, lambda hit: hit.word.isin(sorted(templates)))
+    found = F.filter(F.flatten(F.transform(hits, compare)), lambda f: f.phrase | (f.score >= MIN_SCORE))
+    # Most texts have no word of the index, which a pattern tells without looking at each word.
+    return F.when(text.rlike("(?i)" + "|".join(sorted(templates))), found)
 
 
-def _candidates() -> str:
-    """A pattern that every text with a key phrase matches: the rarest word of each phrase."""
-    rows = index_rows()
-    rarest = {max((r for r in rows if r[0] == label and r[4]), key=lambda r: (r[5], r[2]))[2] for label in {r[0] for r in rows}}
-    return "(?i)" + "|".join(sorted(rarest))
+def _scanned(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``n_words`` and what was ``found`` per document."""
+    words = F.array_remove(F.split(F.lower(F.coalesce("text", F.lit(""))), NOT_WORD), "")
+    rows = docs.select("doc_id", "text", words.alias("words"))
+    return rows.select("doc_id", F.size("words").cast("bigint").alias("n_words"), _found(F.col("words"), F.col("text")).alias("found"))
 
 
 def found_licences(docs: DataFrame) -> DataFrame:
     """Every place of a phrase or notice: ``doc_id, label, phrase, at, score`` (``at``: word of its key phrase)."""
-    spark: SparkSession = docs.sparkSession
-    index = spark.createDataFrame(index_rows(), "label string, phrase boolean, word string, position int, key boolean, weight double")
-    keys = index.filter("key").groupBy("label").agg(F.count(F.lit(1)).alias("n_keys"))
-    words = (docs.filter(F.col("text").rlike(_candidates()))
-             .select("doc_id", F.posexplode(F.array_remove(F.split("text", NOT_WORD), "")).alias("at", "word"))
-             .withColumn("word", F.lower("word")))
-    # The index has a fixed number of rows, so it can go to every task.
-    hits = words.join(F.broadcast(index.join(keys, "label")), "word")
-    return (hits.groupBy("doc_id", "label", "phrase", "n_keys", (F.col("at") - F.col("position")).alias("at"))
-            .agg(F.sum("weight").alias("score"), F.count_if("key").alias("agree"))
-            .filter((F.col("agree") == F.col("n_keys")) & (F.col("phrase") | (F.col("score") >= MIN_SCORE)))
-            .select("doc_id", "label", "phrase", F.col("at").cast("bigint"), F.least("score", F.lit(1.0)).alias("score")))
+    return _scanned(docs).select("doc_id", F.inline("found"))
 
 
 def licence_report(docs: DataFrame) -> DataFrame:
     """One row per document: its words, the places of the fixed phrases, and the labels of all licences found."""
-    return report_rows(docs.select("doc_id", "text"), _report)
-
-
-def _report(docs: DataFrame) -> DataFrame:
-    labels = lambda only: F.array_join(F.sort_array(F.collect_set(only)), ",")
-    at = F.when(F.col("phrase"), F.col("at"))
-    found = found_licences(docs).groupBy("doc_id").agg(
-        F.count_if("phrase").alias("n_base"), F.min(at).alias("first_word"), F.max(at).alias("last_word"),
-        labels(F.when(F.col("phrase"), F.col("label"))).alias("base_labels"), labels(F.col("label")).alias("labels"),
-        F.max("score").alias("score"))
-    text = F.coalesce("text", F.lit(""))
-    counted = docs.select("doc_id", F.size(F.array_remove(F.split(text, NOT_WORD), "")).cast("bigint").alias("n_words"))
-    return (counted.join(found, "doc_id", "left")
-            .fillna({"n_base": 0, "base_labels": "", "labels": "", "score": 0.0})
-            .select("doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"))
+    nothing = F.from_json(F.lit("[]"), "array<struct<label:string, phrase:boolean, at:bigint, score:double>>")
+    rows = _scanned(docs).withColumn("found", F.coalesce("found", nothing))
+    rows = rows.withColumn("base", F.filter("found", lambda f: f.phrase))
+    labels = lambda places: F.array_join(F.array_sort(F.array_distinct(F.col(places).label)), ",")
+    return rows.select("doc_id", "n_words", F.size("base").cast("bigint").alias("n_base"),
+                       F.array_min("base.at").alias("first_word"), F.array_max("base.at").alias("last_word"),
+                       labels("base").alias("base_labels"), labels("found").alias("labels"),
+                       F.coalesce(F.array_max("found.score"), F.lit(0.0)).alias("score"))
