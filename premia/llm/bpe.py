@@ -112,7 +112,7 @@ class ByteBpe:
             self._heads.clear()
         for cut in HEADS:
             if have <= cut < len(last):
-                self._heads[data[:cut]] = last
+                self._heads[data[:cut]] = last[:cut + 1]
         return last
 
     def read_back(self, last: list[int]) -> tuple[int, ...]:

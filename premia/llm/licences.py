@@ -2,7 +2,7 @@
 
 ``licence_notices.txt`` holds the usual notices and titles of common licences.
 Each is a template of words, filed in the index under the rarest word of its
-key phrase (highest inverse frequency over all templates).  Where a document
+key phrase (by inverse frequency over all templates, and by length).  Where a document
 has such a word, the template's other words are compared at their places
 around it.  A licence is found where every word of the key phrase agrees and
 the agreeing rare words make up most of the template's weight, so a notice
@@ -62,7 +62,7 @@ def index() -> dict[str, list[dict]]:
     out: dict[str, list[dict]] = {}
     for phrase, label, words, keys in templates:
         idf = [math.log(1 + len(templates) / seen[w]) for w in words]
-        anchor = max(keys, key=lambda i: (idf[i], len(words[i]), -i))
+        anchor = max(keys, key=lambda i: (idf[i] * len(words[i]), -i))  # short words are common in any text
         rare = sorted(set(range(len(words))) - set(keys), key=lambda i: (-idf[i], i))[:RARE_WORDS]
         total = sum(idf[i] for i in [*keys, *rare])
         out.setdefault(words[anchor], []).append({
@@ -90,7 +90,7 @@ def _found(words: Column, text: Column) -> Column:
     hits = F.filter(placed, lambda hit: hit.word.isin(sorted(templates)))
     found = F.filter(F.flatten(F.transform(hits, compare)), lambda f: f.phrase | (f.score >= MIN_SCORE))
     # Most texts have no word of the index, which a pattern tells without looking at each word.
-    return F.when(text.rlike("(?i)" + "|".join(sorted(templates))), found)
+    return F.when(text.rlike(f"(?i)(?<![0-9a-z])(?:{'|'.join(sorted(templates))})(?![0-9a-z])"), found)
 
 
 def _scanned(docs: DataFrame) -> DataFrame:
