@@ -83,49 +83,46 @@ def standardized(col: str, stats: dict) -> Column:
 
 # ---------------------------------------------------------------- Gram matrices
 
+MERGERS = 8  # tasks that add up the partial sums of all partitions
+
+
 def gram(df: DataFrame, inputs: list, label, design=None) -> tuple[np.ndarray, np.ndarray, float, int]:
     """``(X'X, X'y, y'y, n)`` for the design built from ``inputs`` and a label.
 
     ``design`` maps a ``(rows, len(inputs))`` NumPy array to the design
-    matrix (default: the inputs themselves).  Each task accumulates its
-    partition's partial sums with NumPy and emits one row per cell; the
-    partial matrices are summed cell by cell on Spark, so the driver receives
-    a single ``p x p`` matrix whatever the row count.
+    matrix (default: the inputs themselves).  Each task adds up its partition
+    with NumPy and emits one packed row (the upper triangle and the other
+    sums); ``MERGERS`` tasks add those up, so the driver receives at most that
+    many packed matrices whatever the number of rows and partitions.
     """
-    build = design
-
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import numpy as _np
-        import pandas as _pd
-
-        xtx = xty = None
-        yty, n = 0.0, 0
+        total = None
         for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            raw = pdf[[f"x{i}" for i in range(len(pdf.columns) - 1)]].to_numpy(dtype=float)
-            x = raw if build is None else build(raw)
-            y = pdf["y"].to_numpy(dtype=float)
-            xtx = x.T @ x if xtx is None else xtx + x.T @ x
-            xty = x.T @ y if xty is None else xty + x.T @ y
-            yty += float(y @ y)
-            n += len(y)
-        if xtx is not None:
-            cells = _np.concatenate([xtx.ravel(), xty, [yty, float(n)]])
-            yield _pd.DataFrame({"cell": _np.arange(len(cells), dtype="int32"), "v": cells})
+            if len(pdf):
+                raw, y = pdf.drop(columns="y").to_numpy(dtype=float), pdf["y"].to_numpy(dtype=float)
+                x = raw if design is None else design(raw)
+                xtx = x.T @ x
+                sums = np.concatenate([xtx[np.triu_indices(len(xtx))], x.T @ y, [y @ y, len(y)]])
+                total = sums if total is None else total + sums
+        if total is not None:
+            yield pd.DataFrame({"sums": [total]})
+
+    def merged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = sum(np.sum(np.stack(pdf["sums"]), axis=0) for pdf in batches if len(pdf))
+        if np.ndim(total):
+            yield pd.DataFrame({"sums": [total]})
 
     cols = [(c if isinstance(c, Column) else numeric(c)).alias(f"x{i}") for i, c in enumerate(inputs)]
     y = label if isinstance(label, Column) else F.col(label)
-    sums = (df.select(*cols, y.cast("double").alias("y"))
-              .mapInPandas(partial, "cell int, v double")
-              .groupBy("cell").agg(F.sum("v").alias("v")).collect())
-    if not sums:
+    parts = (df.select(*cols, y.cast("double").alias("y")).mapInPandas(partial, "sums array<double>")
+             .repartition(MERGERS).mapInPandas(merged, "sums array<double>").collect())
+    if not parts:
         raise ValueError("no training rows")
-    flat = np.zeros(max(r["cell"] for r in sums) + 1)
-    for r in sums:
-        flat[r["cell"]] = r["v"]
-    p = int(round((-1 + math.sqrt(1 + 4 * (len(flat) - 2))) / 2))
-    return flat[:p * p].reshape(p, p), flat[p * p:p * p + p], flat[-2], int(round(flat[-1]))
+    total = np.sum([r["sums"] for r in parts], axis=0)
+    p = round((math.sqrt(9 + 8 * (len(total) - 2)) - 3) / 2)  # p (p + 1) / 2 + p sums before the last two
+    xtx = np.zeros((p, p))
+    xtx[np.triu_indices(p)] = total[:-2 - p]
+    return xtx + np.triu(xtx, 1).T, total[-2 - p:-2], float(total[-2]), round(total[-1])
 
 
 # ---------------------------------------------------------------- ridge (Model A)

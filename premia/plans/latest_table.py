@@ -73,23 +73,22 @@ def merge_latest(new_rows: DataFrame, table_path: str, buckets: int | None = Non
 
 
 def merge_new_files(log: DataFrame, table_path: str) -> None:
-    """Merge the rows of those files of ``log`` that no earlier call has merged.
+    """Merge the rows of those files of ``log`` that no earlier call has merged; the other files are not read.
 
     The merged files are listed beside the table by path, time and size, after
     their rows are in it; stopping in between only repeats a merge, which
-    changes nothing.
+    changes nothing.  The driver holds a number for each listed file, as it
+    does when Spark lists the log.
     """
     listed = f"{table_path.rstrip('/')}-merged-files"
-    file = F.struct(*(F.col(f"_metadata.{c}") for c in ("file_path", "file_modification_time", "file_size")))
-    rows = log.select("*", F.xxhash64(file).alias("source_file"))
-    new = rows.select("source_file").distinct()
-    known = read_table_or_empty(log.sparkSession, listed)
-    if known is not None:
-        new = new.join(known, "source_file", "left_anti")
-    new = ss.stage(new, "new-log-files")
-    if not new.isEmpty():
-        merge_latest(rows.join(new, "source_file", "left_semi").drop("source_file"), table_path)
-        new.write.mode("append").parquet(listed)
+    source = F.xxhash64(*(F.col(f"_metadata.{c}") for c in ("file_path", "file_modification_time", "file_size")))
+    known = read_table_or_empty(log.sparkSession, listed, "source_file bigint").toPandas()["source_file"].tolist()
+    # A filter on file metadata alone is applied to the list of files, before any of them is opened.
+    new = log.filter(~source.isin(known)) if known else log
+    files = ss.stage(new.select(source.alias("source_file")).distinct(), "new-log-files")
+    if not files.isEmpty():
+        merge_latest(new, table_path)
+        files.write.mode("append").parquet(listed)
 
 
 def read_latest(spark, table_path: str) -> DataFrame:
