@@ -5,6 +5,9 @@ addresses, names after a form of address) are replaced by values drawn with a
 secret key.  The same value has the same surrogate everywhere, so references
 between documents survive.  Digits become digits, letters letters of the same
 script and case, vowels vowels; a given name becomes one of the same gender.
+Given and family names have surrogates of their own, so "Mr Smith" and "Mrs Jane
+Smith" keep sharing a name, and a document that addresses somebody by name has
+that name replaced wherever else it stands in the document.
 Two values never share a surrogate and no surrogate is itself a detected
 value: each round of draws is checked across all documents, and values that
 clash draw again.  After a few draws surrogates get longer than their values,
@@ -24,7 +27,9 @@ from pyspark.sql import functions as F
 from premia.llm.rows import change_rows, with_row_key
 from premia.session import stage
 
-FEMALE_TITLES, MALE_TITLES = r"Mrs|Ms|Miss|Frau|Mme|Sra|Г-жа", r"Mr|Herr|M|Sr|Г-н"
+FEMALE_TITLES, MALE_TITLES, OTHER_TITLES = r"Mrs|Ms|Miss|Frau|Mme|Sra|Г-жа", r"Mr|Herr|M|Sr|Г-н", r"Dr|Prof"
+FEMALE_ENDINGS = "(?:[aая]|ce|ie|ne)$"  # the guess where the form of address doesn't tell
+NAME = r"\p{Lu}\p{Ll}\p{L}*+"
 PATTERNS = {
     # Of the greatest lengths that addresses can have, so long runs of such characters cost linear time.
     "email": r"[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}+(?:\.[A-Za-z0-9-]{1,63}+){1,126}+",
@@ -32,9 +37,10 @@ PATTERNS = {
     "phone": r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[ .-]?[0-9]{2,4}){2,4}|\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}"
              r"|(?<![0-9-])[0-9]{3}-[0-9]{3}-[0-9]{4}(?![0-9-])",
     "number": r"(?<![0-9-])(?:[0-9]{3}-[0-9]{2}-[0-9]{4}|[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7})(?![0-9-])",
-    "name": rf"\b(?:{FEMALE_TITLES}|{MALE_TITLES})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
+    "name": rf"\b(?:{FEMALE_TITLES}|{MALE_TITLES}|{OTHER_TITLES})\.? {NAME}(?: {NAME})?",
 }
-ANY = "|".join(PATTERNS.values())
+ANY = "|".join(pattern for kind, pattern in PATTERNS.items() if kind != "name")
+ANY_OR_NAME = rf"{ANY}|(?<!\p{{L}}){NAME}"  # for texts that address somebody by name
 
 # Given names by script and gender.
 GIVEN = {
@@ -68,16 +74,21 @@ def _same_form(value: Column, seed: Column, extra: int) -> Column:
     return F.array_join(F.transform(F.split(value, ""), letter), "")
 
 
-def _person(value: Column, seed: Column, extra: int) -> Column:
-    """Form of address kept; with two names the first is one of the same gender and script."""
-    parts = F.split(value, " ")
-    given = F.get(parts, F.lit(1))
+def _given_name(value: Column, seed: Column, extra: int) -> Column:
+    """For ``female NAME`` or ``male NAME``: a name of that gender and the same script, longer by ``extra`` letters."""
+    gender, name = F.substring_index(value, " ", 1), F.substring_index(value, " ", -1)
+    drawn = _same_form(name, seed, extra)
     for (script, female), names in GIVEN.items():
-        fits = value.rlike("[А-я]" if script == "cyrillic" else "[A-Za-z]") & (value.rlike(f"^(?:{FEMALE_TITLES})\\b") == F.lit(female))
-        given = F.when(fits, F.get(F.array(*map(F.lit, names)), _draw(seed, F.lit(-1), len(names)))).otherwise(given)
-    family = _same_form(F.get(parts, F.size(parts) - 1), seed, extra)
-    return F.when(F.size(parts) > 2, F.concat_ws(" ", F.get(parts, F.lit(0)), given, family)).otherwise(
-        F.concat_ws(" ", F.get(parts, F.lit(0)), family))
+        fits = name.rlike("[А-я]" if script == "cyrillic" else "[A-Za-z]") & (gender == ("female" if female else "male"))
+        listed = F.get(F.array(*map(F.lit, names)), _draw(seed, F.lit(-1), len(names)))
+        more = _same_form(F.lit(("н" if script == "cyrillic" else "n") * extra), seed, 0) if extra else F.lit("")
+        drawn = F.when(fits, F.concat(listed, more)).otherwise(drawn)
+    return F.concat_ws(" ", gender, drawn)
+
+
+def _family_name(value: Column, seed: Column, extra: int) -> Column:
+    """For a form of address and a name: the form of address stays."""
+    return F.concat_ws(" ", F.substring_index(value, " ", 1), _same_form(F.substring_index(value, " ", -1), seed, extra))
 
 
 def surrogate(kind: Column, value: Column, key: str, attempt: int) -> Column:
@@ -88,7 +99,8 @@ def surrogate(kind: Column, value: Column, key: str, attempt: int) -> Column:
     fixed = F.regexp_extract(value, r"^\+[0-9]{1,3}|^", 0)            # country code
     domain = F.regexp_extract(value, r"\.[A-Za-z0-9-]+$", 0)          # top-level domain
     return (F.when(kind == "email", F.concat(_same_form(F.regexp_replace(value, r"\.[A-Za-z0-9-]+$", ""), seed, extra), domain))
-            .when(kind == "ip", octets).when(kind == "name", _person(value, seed, extra))
+            .when(kind == "ip", octets).when(kind == "name", _family_name(value, seed, extra))
+            .when(kind == "given", _given_name(value, seed, extra))
             .when(kind == "phone", F.concat(fixed, _same_form(F.regexp_replace(value, r"^\+[0-9]{1,3}", ""), seed, extra)))
             .otherwise(_same_form(value, seed, extra)))
 
@@ -97,7 +109,7 @@ def _kind(value: Column) -> Column:
     out = F.lit("number")
     for kind, pattern in reversed(PATTERNS.items()):
         out = F.when(value.rlike(f"^(?:{pattern})$"), F.lit(kind)).otherwise(out)
-    return out
+    return F.when(value.rlike("^(?:fe)?male "), F.lit("given")).otherwise(out)
 
 
 def draw_surrogates(values: DataFrame, key: str) -> DataFrame:
@@ -121,18 +133,44 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     return change_rows(docs, lambda rows: _replaced(rows, key))
 
 
+def _name_parts(address: Column) -> Column:
+    """The names after a form of address, each with the value that its surrogate is drawn for."""
+    names = F.split(address, " ")
+    family, given = F.get(names, F.size(names) - 1), F.get(names, F.lit(1))
+    titled = lambda titles: address.rlike(f"^(?:{titles})\\b")
+    female = titled(FEMALE_TITLES) | (titled(OTHER_TITLES) & given.rlike(FEMALE_ENDINGS))
+    part = lambda word, value: F.struct(word.alias("word"), value.alias("value"))
+    both = F.array(part(family, F.concat(F.lit("Mr "), family)),
+                   part(given, F.concat(F.when(female, "female ").otherwise("male "), given)))
+    return F.slice(both, 1, F.size(names) - 1)
+
+
 def _replaced(docs: DataFrame, key: str) -> DataFrame:
     rows = with_row_key(docs)
-    found = stage(rows.select("row_key", F.expr(f"regexp_extract_all(text, r'{ANY}', 0)").alias("values"))
+    every = lambda pattern: F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
+    has_names = F.col("text").rlike(PATTERNS["name"])
+    found = stage(rows.select("row_key", F.when(has_names, every(ANY_OR_NAME)).otherwise(every(ANY)).alias("values"),
+                              F.when(has_names, every(PATTERNS["name"])).otherwise(F.array().cast("array<string>")).alias("addressed"))
                   .filter(F.size("values") > 0), "personal-data")
-    each = found.select("row_key", F.explode(F.array_distinct("values")).alias("value"))
-    names = each.join(draw_surrogates(each, key), "value").groupBy("row_key").agg(
-        F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("_names"))
-    names = found.withColumnRenamed("values", "_values").join(names, "row_key")
-    between = F.split("text", ANY)
-    text = F.array_join(F.transform(between, lambda x, i: F.concat(
-        x, F.coalesce(F.element_at("_names", F.get("_values", i)), F.lit("")))), "")
+    others = F.transform(F.filter("values", lambda v: ~v.rlike(f"^{NAME}$")), lambda v: F.struct(v.alias("word"), v.alias("value")))
+    parts = F.flatten(F.transform("addressed", _name_parts))
+    each = found.select("row_key", F.explode(F.array_distinct(F.concat(others, parts))).alias("part")).select("row_key", "part.*")
+    # A word that is both a family and a given name in one document counts as the former there.
+    word = F.when(F.col("value") == F.col("word"), F.col("surrogate")).otherwise(F.substring_index("surrogate", " ", -1))
+    drawn = (each.join(draw_surrogates(each, key), "value").groupBy("row_key")
+             .agg(F.array_sort(F.collect_list(F.struct("word", "value", word.alias("surrogate")))).alias("_drawn")))
+    first = F.filter("_drawn", lambda d, i: (i == 0) | (d.word != F.get("_drawn", F.greatest(i - 1, F.lit(0))).word))
+    drawn = drawn.select("row_key", F.map_from_entries(F.transform(first, lambda d: F.struct(d.word, d.surrogate))).alias("_names"))
+    names = found.select("row_key", F.col("values").alias("_values"), (F.size("addressed") > 0).alias("_named")).join(drawn, "row_key")
+    between = F.when(F.col("_named"), F.split("text", ANY_OR_NAME)).otherwise(F.split("text", ANY))
+
+    def after(i: Column) -> Column:
+        value = F.get("_values", i)
+        return F.coalesce(F.element_at("_names", value), value, F.lit(""))
+
+    text = F.array_join(F.transform(between, lambda x, i: F.concat(x, after(i))), "")
+    replaced = F.size(F.filter("_values", lambda v: F.map_contains_key("_names", v)))
     return (rows.join(names, "row_key", "left")
             .withColumn("text", F.when(F.col("_values").isNotNull(), text).otherwise(F.col("text")))
-            .withColumn("n_replaced", F.greatest(F.size(F.coalesce("_values", F.array())), F.lit(0)).cast("bigint"))
+            .withColumn("n_replaced", F.when(F.col("_values").isNotNull(), replaced).otherwise(0).cast("bigint"))
             .select(*docs.columns, "n_replaced"))

@@ -52,3 +52,19 @@ def test_long_runs_take_linear_time(docs):
     texts = ["x" * 2_000_000, "a@b" + ".c" * 200_000]
     rows = surrogates.replace_personal_data(docs(texts), "key").orderBy("doc_id").collect()
     assert rows[0].text == texts[0] and rows[1].n_replaced == 1 and len(rows[1].text) == len(texts[1])
+
+
+def test_names_keep_their_references(docs):
+    texts = ["Mr John Smith met Mr. Smith. Later John Smith and Smith's son left Berlin.", "Mrs Jane Smith wrote.", "Smith is no name here.",
+             "Dr Jane Doe and Prof. Max Roe know Mr Smith and Mr Jack McDonald", "Mr Paul Brown saw Mr Paul"]
+    got = [r.text for r in surrogates.replace_personal_data(docs(texts), "key").orderBy("doc_id").collect()]
+    name = "([A-Z][a-z]+)"
+    first = re.fullmatch(rf"Mr {name} {name} met Mr\. {name}\. Later {name} {name} and {name}'s son left Berlin\.", got[0])
+    john, smith = first[1], first[2]
+    assert first.groups() == (john, smith, smith, john, smith, smith) and not {"John", "Smith"} & {john, smith}
+    second = re.fullmatch(rf"Mrs {name} {smith} wrote\.", got[1])
+    assert second[1] in surrogates.GIVEN["latin", True] and john in surrogates.GIVEN["latin", False]
+    assert got[2] == texts[2]
+    third = re.fullmatch(rf"Dr {second[1]} {name} and Prof\. {name} {name} know Mr {smith} and Mr {name} ([A-Za-z]+)", got[3])
+    assert third and not {"Doe", "Max", "Roe", "Jack", "McDonald"} & set(third.groups())
+    assert re.fullmatch(rf"Mr {name} {name} saw Mr \1", got[4]) and "Paul" not in got[4]
