@@ -87,6 +87,12 @@ def test_validation_split_cuts_by_position_through_ties(spark):
     assert last_fit <= first_val
 
 
+def test_validation_split_cuts_between_rows_of_the_same_time(spark):
+    days = [1] * 5 + [2] * 44 + [3]
+    split_rows = split.validation_split(_days(spark, days)).groupBy("is_val", "sold_at").count().orderBy("is_val", "sold_at")
+    assert [(r["is_val"], r["count"]) for r in split_rows.collect()] == [(False, 5), (False, 40), (True, 4), (True, 1)]
+
+
 def test_kth_values_match_sorting_with_ties_and_skew(spark):
     rng = random.Random(3)
     # One hot group holding most rows, many repeated values, one tiny group.
