@@ -91,17 +91,26 @@ def test_equal_sets_with_other_repetitions_are_near_duplicates(docs, prose):
     assert [got[i] for i in range(20)] == brute_classes(texts) == [i - i % 2 for i in range(20)]
 
 
+def pages_of_common_passages():
+    """Made-up pages of 30 passages in 3 versions each: nothing in the few similar pairs is rare or near a centre."""
+    rng = random.Random(5)
+    passage = [[" ".join(f"p{i}v{v}w{k}" for k in range(20)) for v in range(3)] for i in range(30)]
+
+    def changed(page, n):
+        chosen = rng.sample(range(30), n)
+        return [(v + rng.randrange(1, 3)) % 3 if i in chosen else v for i, v in enumerate(page)]
+    pages = [changed([0] * 30, 6) for _ in range(300)]
+    pages += [changed(page, 2) for page in pages[:20]]
+    return [" ".join(passage[i][v] for i, v in enumerate(page)) for page in pages]
+
+
 def test_similar_pages_made_of_common_passages_are_all_found(docs, monkeypatch):
-    """Made-up pages of 12 passages in 3 versions each: nothing in a similar pair is rare or near a centre."""
     monkeypatch.setattr(nd, "TILE", 64)
-    rng = random.Random(5)
-    passage = [[" ".join(f"p{i}v{v}w{k}" for k in range(40)) for v in range(3)] for i in range(12)]
-    base = [rng.randrange(3) for _ in range(12)]
-    pages = []
-    for _ in range(90):
-        page = [v if rng.random() < 0.75 else rng.randrange(3) for v in base]
-        i = rng.randrange(12)
-        pages += [page, [*page[:i], (page[i] + 1) % 3, *page[i + 1:]]]
-    texts = [" ".join(passage[i][v] for i, v in enumerate(page)) for page in pages]
+    texts = pages_of_common_passages()
     got = {r.doc_id: r.class_id for r in nd.near_duplicate_groups(docs(texts)).collect()}
     assert [got[i] for i in range(len(texts))] == brute_classes(texts)
+
+
+def test_one_page_of_each_group_made_of_common_passages_is_kept(docs):
+    texts = pages_of_common_passages()
+    assert sorted(r.doc_id for r in nd.one_per_group(docs(texts)).collect()) == sorted(set(brute_classes(texts)))
