@@ -43,3 +43,15 @@ def test_odd_texts(docs):
     rows = {r.doc_id: r for r in qm.classify(docs(ODD_TEXTS)).collect()}
     assert len(rows) == len(ODD_TEXTS) and not rows[0].kept and not rows[1].toxic
     assert qm.classify(docs([])).count() == 0
+
+
+def test_labels_are_joined_to_votes_not_to_texts(spark, docs, monkeypatch):
+    plans = {}
+
+    def stage(df, name, write=qm.stage):
+        plans[name] = df._jdf.queryExecution().optimizedPlan().toString()
+        return write(df, name)
+    monkeypatch.setattr(qm, "stage", stage)
+    labels = spark.createDataFrame([(0, 0, True), (2, 1, False)], "doc_id long, quality int, toxic boolean")
+    qm.train(docs(ODD_TEXTS), labels)
+    assert 0 <= plans["votes"].find("Join") < plans["votes"].find("MapInArrow")
