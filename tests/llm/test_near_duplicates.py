@@ -114,3 +114,17 @@ def test_similar_pages_made_of_common_passages_are_all_found(docs, monkeypatch):
 def test_one_page_of_each_group_made_of_common_passages_is_kept(docs):
     texts = pages_of_common_passages()
     assert sorted(r.doc_id for r in nd.one_per_group(docs(texts)).collect()) == sorted(set(brute_classes(texts)))
+
+
+def test_rows_of_the_full_comparison_stand_for_texts_not_pairs(docs, monkeypatch):
+    staged = {}
+
+    def stage(df, name, write=nd.stage):
+        staged[name] = write(df, name)
+        return staged[name]
+    monkeypatch.setattr(nd, "stage", stage)
+    texts = pages_of_common_passages()
+    nd.near_duplicate_groups(docs(texts)).collect()
+    placed, alike = staged["mixed-buckets"].count(), staged["alike-texts"].selectExpr("count(*)", "sum(size(others))").first()
+    assert alike[0] <= placed and alike[1] > alike[0]
+    assert staged["further-links"].count() <= alike[0]
