@@ -1,3 +1,5 @@
+import uuid
+
 import numpy as np
 import pytest
 
@@ -62,3 +64,16 @@ def test_several_blocks_make_one_model(spark, monkeypatch):
     scored = training.tree_predictions(fit, data.train.filter("role = 'val'")).toPandas()
     assert np.sqrt(np.mean((scored["label"] - scored["prediction"]) ** 2)) == pytest.approx(min(fit.val_rmse))
     assert min(fit.val_rmse) < scored["label"].std()
+
+
+def test_each_ensemble_is_fitted_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(training, "BLOCK_ROWS", 300)
+
+    class Depth(float):
+        """A depth that leaves a file whenever a fit reads it."""
+        def __int__(self):
+            (tmp_path / uuid.uuid4().hex).touch()
+            return 3
+    data = jobs.training_data(spark, data_dir("sf0.001"))
+    fit = training.fit_trees(data, "target_b", {"depth": Depth(3)}, most_rounds=5)
+    assert len(list(tmp_path.iterdir())) == len(fit.ensembles) > 1
