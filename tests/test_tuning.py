@@ -77,3 +77,15 @@ def test_each_ensemble_is_fitted_once(spark, tmp_path, monkeypatch):
     data = jobs.training_data(spark, data_dir("sf0.001"))
     fit = training.fit_trees(data, "target_b", {"depth": Depth(3)}, most_rounds=5)
     assert len(list(tmp_path.iterdir())) == len(fit.ensembles) > 1
+
+
+@pytest.mark.parametrize("fit", [training.ridge, training.additive])
+def test_linear_models_score_each_test_row_once(spark, monkeypatch, fit):
+    plans = []
+
+    def metrics(scored, measure=training.M.error_metrics):
+        plans.append(scored._jdf.queryExecution().optimizedPlan().toString())
+        return measure(scored)
+    monkeypatch.setattr(training.M, "error_metrics", metrics)
+    fit(jobs.training_data(spark, data_dir("sf0.001")))
+    assert len(plans) == 1 and plans[0].startswith("Relation")  # read back, not computed by each pass
