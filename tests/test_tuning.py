@@ -48,6 +48,23 @@ def test_first_tree_takes_the_best_splits(planted):
     assert model.values[0] == pytest.approx(grow(np.arange(800), 3))
 
 
+def test_several_inputs_are_summed_in_one_pass():
+    """Sums by node, input and bin against a plain sum, for dense inputs, nearly constant ones and a constant one."""
+    rng = np.random.default_rng(3)
+    codes = np.stack([rng.integers(0, w, 900) * (rng.random(900) < share) for w, share in
+                      [(64, 1), (12, 1), (5, 1), (9, 0.05), (3, 1), (1, 1), (40, 0.1), (6, 0.8)]], axis=1).astype(np.uint8)
+    binned, pull = boosting.BinnedRows(codes), rng.normal(size=900) + 1j * rng.random(900)
+    node, part = rng.integers(0, 4, 900).astype(np.uint8), rng.random(900) < 0.4
+    for chosen in (None, part):
+        rows = np.arange(900) if chosen is None else np.flatnonzero(chosen)
+        whole = np.array([pull[rows][node[rows] == k].sum() for k in range(4)])
+        sums = binned.sums(pull, whole, node, chosen)
+        for j, (start, end) in enumerate(zip(binned.starts, binned.ends)):
+            plain = [[pull[rows][(node[rows] == k) & (codes[rows, j] == b)].sum() for b in range(end - start)] for k in range(4)]
+            assert sums[:, start:end] == pytest.approx(np.array(plain))
+    assert sorted([*binned.rare, *sum(binned.groups, [])]) == list(range(8)) and len(binned.groups) == 2
+
+
 def test_forty_trials_per_target(spark):
     trials = jobs.tune_boosted_trees(spark, data_dir("sf0.001")).toPandas()
     assert sorted(trials["trial"]) == sorted([*range(1, 41)] * 2) and (trials["rounds"] >= 1).all()
