@@ -96,6 +96,27 @@ def test_each_ensemble_is_fitted_once(spark, tmp_path, monkeypatch):
     assert len(list(tmp_path.iterdir())) == len(fit.ensembles) > 1
 
 
+def test_rows_that_arrive_in_small_batches_are_scored_together(spark, tmp_path):
+    data = jobs.training_data(spark, data_dir("sf0.001"))
+    fit = training.fit_trees(data, "target_b", most_rounds=5)
+    test = data.test.coalesce(1)
+    expected = {r["id"]: r["prediction"] for r in training.tree_predictions(fit, test).collect()}
+
+    class Counted(boosting.Ensemble):
+        """Leaves a file whenever it scores rows."""
+        def predict(self, codes, rounds):
+            (tmp_path / uuid.uuid4().hex).touch()
+            return boosting.Ensemble.predict(self, codes, rounds)
+    fit.ensembles = [Counted(**vars(m)) for m in fit.ensembles]
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 20)
+    try:
+        scored = {r["id"]: r["prediction"] for r in training.tree_predictions(fit, test).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert scored == expected and len(scored) > 40 and len(list(tmp_path.iterdir())) == len(fit.ensembles)
+
+
 @pytest.mark.parametrize("fit", [training.ridge, training.additive])
 def test_linear_models_score_each_test_row_once(spark, monkeypatch, fit):
     plans = []
